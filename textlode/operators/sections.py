@@ -96,4 +96,4 @@ def count_containing(lines: DataFrame, needles: list[str], col: str = "line") ->
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("needle"), F.col(f"c{i}").alias("n_lines")) for i, n in enumerate(needles)])
     )
-    return counts.select(stacked.alias("s")).select("s.needle", F.col("s.n_lines").cast("long"))
+    return counts.select(stacked.alias("s")).select("s.needle", F.col("s.n_lines").cast("long").alias("n_lines"))

@@ -7,19 +7,27 @@ proportional to its length, not to the dictionary size. When no word starts at a
 a run of ASCII word characters or else one character is taken. The scan is contiguous, so
 the tokens concatenate back to the cleaned text.
 
-Fine segmentation lists every dictionary word at every position (overlaps included) with
-higher-order array functions and a hashed `IN` set. Both need the dictionary on every
+Fine segmentation lists every dictionary word at every position (overlaps included) with a
+small per-row scan in an Arrow-batched pandas function. Both need the dictionary on every
 executor, so it is collected once per job after a size check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textlode.functions.text import CHINESE, keep_chinese
 from textlode.session import collect_bounded
 
+# Ship this module's scan function by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper bound on dictionary and stop-list entries that may be shipped inside the plan.
 MAX_DICTIONARY_TERMS = 2_000_000
 
@@ -112,39 +120,32 @@ class Segmenter:
         """Every dictionary occurrence (overlaps included) plus uncovered single characters.
 
         Tokens are ordered by start position, longer first; stop words are then removed.
+        The scan runs in an Arrow-batched pandas function over each row's cleaned text; the
+        word set travels once per executor as a broadcast variable.
         """
-        n = F.char_length(cleaned)
-        if not self.terms:
-            singles = F.regexp_extract_all(cleaned, F.lit("(?s)."), 0)
-            return self.drop_stop_words(F.when(n == 0, F.array().cast("array<string>")).otherwise(singles))
-        words = [F.lit(t) for t in self.terms]
-        lens = F.array(*[F.lit(x) for x in self.lengths])
-        longest_cover = max(self.lengths)
-        positions = F.sequence(F.lit(1), n)
-
-        def hits_at(i):
-            fits = F.filter(lens, lambda L: i + L - 1 <= n)
-            candidates = F.transform(
-                fits, lambda L: F.struct(i.alias("s"), (-L).alias("neg_len"), cleaned.substr(i, L).alias("t"))
-            )
-            return F.filter(candidates, lambda h: h["t"].isin(*words))
-
-        per_pos = F.transform(positions, lambda i: hits_at(i))
-        hits = F.flatten(per_pos)
-        # Longest word starting at each position (0 when none); per_pos lists longer first.
-        reach = F.transform(per_pos, lambda hs: F.coalesce(-F.try_element_at(hs, F.lit(1))["neg_len"], F.lit(0)))
-
-        def covered(i):
-            window = F.sequence(F.greatest(F.lit(1), i - longest_cover + 1), i)
-            return F.exists(window, lambda j: F.element_at(reach, j) >= i - j + 1)
-
-        singles = F.transform(
-            F.filter(positions, lambda i: ~covered(i)),
-            lambda i: F.struct(i.alias("s"), F.lit(-1).alias("neg_len"), cleaned.substr(i, F.lit(1)).alias("t")),
-        )
-        ordered = F.sort_array(F.concat(hits, singles))
-        tokens = F.transform(ordered, lambda h: h["t"])
-        return self.drop_stop_words(F.when(n == 0, F.array().cast("array<string>")).otherwise(tokens))
+        spark = SparkSession.getActiveSession()
+        shared = spark.sparkContext.broadcast((frozenset(self.terms), tuple(self.lengths)))
+
+        @F.pandas_udf(T.ArrayType(T.StringType()))
+        def every_occurrence(texts: pd.Series) -> pd.Series:
+            words, lengths = shared.value
+            return pd.Series([all_occurrences(t or "", words, lengths) for t in texts])
+
+        return self.drop_stop_words(every_occurrence(cleaned))
+
+
+def all_occurrences(text: str, words: frozenset, lengths: tuple) -> list[str]:
+    """Dictionary words at every start (longer first), plus characters no word covers."""
+    out = []
+    covered_until = 0
+    for i in range(len(text)):
+        found = [text[i:i + L] for L in lengths if i + L <= len(text) and text[i:i + L] in words]
+        if found:
+            out.extend(found)
+            covered_until = max(covered_until, i + len(found[0]))
+        elif i >= covered_until:
+            out.append(text[i])
+    return out
 
 
 def segment_documents(docs: DataFrame, segmenter: Segmenter, text_col: str = "section") -> DataFrame:

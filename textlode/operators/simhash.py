@@ -99,7 +99,9 @@ def fingerprints(docs: DataFrame, key: str = "path", tokens: str = "tokens") ->
         return lambda x: x[limb]
 
     limbs = [F.transform("h", field(limb)) for limb in LIMBS]
-    voted = hashed.select(key, _vote(*limbs).alias("fp"))
+    # Marked nondeterministic only so that the optimizer never copies the call into join
+    # or filter conditions, where a Python function cannot run.
+    voted = hashed.select(key, _vote.asNondeterministic()(*limbs).alias("fp"))
     return voted.select(key, *[F.col(f"fp.{l}").alias(l) for l in LIMBS])
 
 
@@ -215,3 +217,33 @@ def near_duplicate_groups(pairs: DataFrame) -> DataFrame:
 
 
 __all__ = ["fingerprints", "fingerprint_hex", "near_duplicate_pairs", "near_duplicate_groups"]
+
+
+def close_key_pairs(fps: DataFrame, max_distance: int = 3) -> DataFrame:
+    """`(a, b, a_new, b_new, distance)`: rows of `(key, l0..l3, is_new)` within `max_distance` bits.
+
+    Each unordered pair of distinct keys appears once (a < b), found through the banded keys.
+    """
+    keys = band_keys(max_distance)
+    key_structs = F.array(
+        *[
+            F.struct(F.lit(i).alias("kid"), *[F.col(l).bitwiseAND(F.lit(m[j])).alias(f"k{j}") for j, l in enumerate(LIMBS)])
+            for i, m in enumerate(keys)
+        ]
+    )
+    keyed = fps.select("key", "is_new", *LIMBS, F.explode(key_structs).alias("k")).select(
+        "key", "is_new", *LIMBS, "k.kid", "k.k0", "k.k1", "k.k2", "k.k3"
+    )
+    a = keyed.select(*[F.col(c).alias("a_" + c) for c in keyed.columns])
+    b = keyed.select(*[F.col(c).alias("b_" + c) for c in keyed.columns])
+    cond = [F.col("a_kid") == F.col("b_kid")] + [F.col(f"a_k{j}") == F.col(f"b_k{j}") for j in range(4)]
+    cand = a.join(b, cond).where(F.col("a_key") < F.col("b_key"))
+    cols = ["a_key", "b_key", "a_is_new", "b_is_new"] + ["a_" + l for l in LIMBS] + ["b_" + l for l in LIMBS]
+    pairs = cand.select(*cols).dropDuplicates(["a_key", "b_key"])
+    return pairs.select(
+        F.col("a_key").alias("a"),
+        F.col("b_key").alias("b"),
+        F.col("a_is_new").alias("a_new"),
+        F.col("b_is_new").alias("b_new"),
+        hamming().alias("distance"),
+    ).where(F.col("distance") <= max_distance)

@@ -119,3 +119,46 @@ def english_terms(spark: SparkSession, root: str) -> DataFrame:
     """Content terms of each film title."""
     films = table(spark, root, "films")
     return tokens.english_terms(films, "title").select("film_id", "terms")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what some of
+# the jobs above return; the test suite compares the jobs with it.
+VALID_RATINGS_SQL = """
+SELECT DISTINCT user_id, item_id, rating, ts, user_id = 0 AS personal
+FROM ratings
+WHERE rating IN (1, 2, 3, 4, 5) AND item_id IN (SELECT film_id FROM films)
+"""
+
+RATING_SUMMARY_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items
+FROM v WHERE NOT personal
+"""
+
+FILM_CATALOGUE_SQL = """
+SELECT film_id, regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS title,
+       CASE WHEN genres IS NULL THEN []::VARCHAR[] ELSE string_split(genres, '|') END AS genres
+FROM films
+"""
+
+UNRATED_FILMS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}), c AS ({FILM_CATALOGUE_SQL})
+SELECT film_id, title FROM c WHERE film_id NOT IN (SELECT item_id FROM v WHERE user_id = 0)
+"""
+
+MODULO_SPLIT_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT user_id, item_id, rating, ts,
+       CASE WHEN personal THEN 'train' WHEN ts % 10 < 6 THEN 'train' WHEN ts % 10 < 8 THEN 'validation'
+            ELSE 'test' END AS split
+FROM v
+"""
+
+RANK_FILMS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}), c AS ({FILM_CATALOGUE_SQL}),
+s AS (SELECT item_id AS film_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM v WHERE NOT personal GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, n_ratings DESC, film_id) AS INTEGER) AS rank,
+       film_id, title, n_ratings, mean_rating
+FROM s LEFT JOIN c USING (film_id)
+QUALIFY rank <= 100
+"""

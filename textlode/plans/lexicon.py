@@ -178,3 +178,52 @@ def sentence_similarity_lexicon(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what some of
+# the jobs above return; the test suite compares the jobs with it.
+READ_DICTIONARY_SQL = """
+SELECT DISTINCT regexp_replace(replace(term, chr(65279), ''), '^\\s+|\\s+$', '', 'g') AS term,
+       CASE WHEN list_name IN ('ext_main', 'ext_domain') THEN 'dictionary' ELSE 'stop' END AS role
+FROM dict_entries
+WHERE list_name IN ('ext_main', 'ext_domain', 'stop_general', 'stop_domain')
+  AND regexp_replace(replace(term, chr(65279), ''), '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+READ_CONCEPTS_SQL = """
+SELECT word, first(pos ORDER BY (src <> 'base'), pos) AS pos, define,
+       first(src ORDER BY (src <> 'base'), pos) AS src
+FROM concepts GROUP BY word, define
+"""
+
+READ_SEMEMES_SQL = """
+SELECT id,
+       CASE WHEN strpos(name, '|') > 0 THEN split_part(name, '|', 1) ELSE name END AS english,
+       CASE WHEN strpos(name, '|') > 0 THEN substr(name, strpos(name, '|') + 1) END AS chinese,
+       CASE WHEN len(string_split(id, '-')) > 1
+            THEN array_to_string(string_split(id, '-')[1:len(string_split(id, '-')) - 1], '-') END AS parent,
+       CAST(len(string_split(id, '-')) AS INTEGER) AS depth,
+       CAST(string_split(id, '-')[1] AS INTEGER) AS root,
+       string_split(id, '-') AS path
+FROM sememes
+"""
+
+LEXICON_TYPES_SQL = f"""
+WITH c AS ({READ_CONCEPTS_SQL})
+SELECT 'concept' AS kind, word, define AS item,
+       CASE WHEN contains(lower(define), '=') THEN 'event'
+            WHEN contains(lower(define), 'avalue|属性值') THEN 'attribute_value'
+            WHEN contains(lower(define), 'qvalue|数量值') THEN 'quantity_value'
+            WHEN contains(lower(define), 'attribute|属性') THEN 'attribute'
+            WHEN contains(lower(define), 'quantity|数量') THEN 'quantity'
+            WHEN contains(lower(define), 'unit|') THEN 'unit'
+            WHEN contains(define, '%') THEN 'part'
+            ELSE 'ordinary' END AS type
+FROM c
+UNION ALL
+SELECT 'sememe', NULL, id,
+       CASE substr(id, 1, 1) WHEN '1' THEN 'event' WHEN '2' THEN 'entity' WHEN '3' THEN 'attribute'
+            WHEN '4' THEN 'quantity' WHEN '5' THEN 'attribute_value' WHEN '6' THEN 'quantity_value'
+            WHEN '7' THEN 'secondary_feature' WHEN '8' THEN 'syntax' WHEN '9' THEN 'role' ELSE 'unknown' END
+FROM sememes
+"""

@@ -180,3 +180,34 @@ def pca_projection(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 __all__ = ["write_and_read"]
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what some of
+# the jobs above return; the test suite compares the jobs with it.
+OK_SAMPLES_SQL = """
+SELECT * FROM samples
+WHERE features IS NOT NULL
+  AND len(features) = CASE set_name WHEN 'linear' THEN 8 WHEN 'tree' THEN 10 WHEN 'bayes' THEN 3
+                                    WHEN 'points' THEN 3 WHEN 'matrix' THEN 5 END
+  AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+  AND NOT (set_name IN ('linear', 'tree', 'bayes') AND label IS NULL)
+"""
+
+COLUMN_STATS_SQL = f"""
+WITH ok AS ({OK_SAMPLES_SQL}),
+long AS (SELECT set_name, unnest(features) AS x, unnest(range(len(features))) AS feature FROM ok)
+SELECT set_name, CAST(feature AS INTEGER) AS feature, count(*) AS n, avg(x) AS mean, var_samp(x) AS variance,
+       min(x) AS min, max(x) AS max, count(*) FILTER (WHERE x <> 0) AS nonzero
+FROM long GROUP BY ALL
+"""
+
+BINARIZE_FEATURES_SQL = f"""
+WITH ok AS ({OK_SAMPLES_SQL})
+SELECT sample_id, list_transform(features, lambda x: CASE WHEN x > 0.5 THEN 1.0 ELSE 0.0 END) AS features
+FROM ok WHERE set_name = 'matrix'
+"""
+
+SLICE_FEATURES_SQL = f"""
+WITH ok AS ({OK_SAMPLES_SQL})
+SELECT sample_id, [features[2], features[3]] AS sliced FROM ok WHERE set_name = 'linear'
+"""
