@@ -103,9 +103,7 @@ class Segmenter:
     # -- longest match --------------------------------------------------------------------
     def cut_all(self, cleaned: Column) -> Column:
         """Longest-match tokens of already cleaned text, stop words still in."""
-        return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(
-            F.regexp_extract_all(cleaned, F.lit(self.pattern), 0)
-        )
+        return F.regexp_extract_all(cleaned, F.lit(self.pattern), 0)
 
     def cut(self, cleaned: Column) -> Column:
         """Longest-match tokens of cleaned text with stop words removed."""

@@ -32,22 +32,30 @@ def prepare_corpus(grant_files: DataFrame, segmenter: Segmenter) -> DataFrame:
     """One row per path: current version, status, title and segmented title and section.
 
     `status` is the decode status when that is not ok, else the section status; title and
-    tokens are filled only for ok rows. Everything after the per-path pick is one projection.
+    tokens are filled only for ok rows. Each stage is its own projection, so the cleaned
+    text is computed once and then referenced, not re-derived inside later expressions.
     """
-    cur = current_versions(grant_files)
-    text = collapse_blank_lines(F.col("text"))
-    section, section_status = section_bounds(text, BACKGROUND_START, BACKGROUND_END)
-    title = title_of(text, TITLE_PATTERN)
-    status = F.when(F.col("status") == "ok", section_status).otherwise(F.col("status"))
-    ok = status == "ok"
-    return cur.select(
+    cur = current_versions(grant_files).select(
+        "path", "org_id", "received_at", "status", collapse_blank_lines(F.col("text")).alias("text")
+    )
+    section, section_status = section_bounds(F.col("text"), BACKGROUND_START, BACKGROUND_END)
+    cut = cur.select(
+        "path",
+        "org_id",
+        "received_at",
+        F.when(F.col("status") == "ok", section_status).otherwise(F.col("status")).alias("status"),
+        title_of(F.col("text"), TITLE_PATTERN).alias("title"),
+        section.alias("section"),
+    )
+    ok = F.col("status") == "ok"
+    return cut.select(
         "path",
         "org_id",
         "received_at",
-        status.alias("status"),
-        F.when(ok, title).alias("title"),
-        F.when(ok, segmenter.segment(title)).alias("title_tokens"),
-        F.when(ok, segmenter.segment(section)).alias("tokens"),
+        "status",
+        F.when(ok, F.col("title")).alias("title"),
+        F.when(ok, segmenter.segment(F.col("title"))).alias("title_tokens"),
+        F.when(ok, segmenter.segment(F.col("section"))).alias("tokens"),
     )
 
 

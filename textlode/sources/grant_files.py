@@ -111,7 +111,9 @@ def decode_content(content: pd.Series) -> pd.DataFrame:
 
 def decode_rows(raw: DataFrame) -> DataFrame:
     """Add format, encoding, status, decoded text and full page to rows carrying `content`."""
-    decoded = raw.withColumn("d", decode_content(F.col("content")))
+    # Marked nondeterministic only so that the optimizer keeps the decoder in its own
+    # projection instead of copying it into every expression that reads its output.
+    decoded = raw.withColumn("d", decode_content.asNondeterministic()(F.col("content")))
     return decoded.select(
         *[c for c in raw.columns],
         F.col("d.format").alias("format"),
