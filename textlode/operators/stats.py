@@ -68,6 +68,7 @@ def correlation_matrix(rows: DataFrame, width: int) -> DataFrame:
         .select(lo.alias("lo"), hi.alias("hi"), a.alias("a"), b.alias("b"))
         .groupBy("lo", "hi")
         .agg(pearson(F.col("a"), F.col("b")).alias("r"))
+        .withColumn("r", F.when((F.col("lo") == F.col("hi")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r")))
     )
     both = stats.select(F.col("lo").alias("i"), F.col("hi").alias("j"), "r").unionByName(
         stats.where("lo <> hi").select(F.col("hi").alias("i"), F.col("lo").alias("j"), "r")
