@@ -75,9 +75,17 @@ def _inputs(spark, root: str):
 
 
 def prepared_ok(spark, root: str) -> DataFrame:
-    """Prepared rows with status ok: `(path, org_id, received_at, title, title_tokens, tokens)`."""
+    """Prepared rows with status ok: `(path, org_id, received_at, title, title_tokens, tokens)`.
+
+    Decoding and segmentation are the expensive part of every corpus job and most jobs read
+    the result more than once, so it is materialised with a reliable checkpoint in the
+    shared folder: computed once per job, and not recomputed when an executor is lost.
+    """
+    from textlode.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     files, words = _inputs(spark, root)
-    return prepare_corpus(files, segmenter_for(words)).where(F.col("status") == "ok").drop("status")
+    return prepare_corpus(files, segmenter_for(words)).where(F.col("status") == "ok").drop("status").checkpoint()
 
 
 def prepare_corpus_job(spark, root: str, out_dir: str | None = None) -> DataFrame:

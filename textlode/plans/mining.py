@@ -75,7 +75,8 @@ def top_terms_per_doc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    return simhash.fingerprints(prepared_ok(spark, root).select("path", "tokens"))
+    # Read several times by the pair and family jobs, so materialised once.
+    return simhash.fingerprints(prepared_ok(spark, root).select("path", "tokens")).checkpoint()
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -97,9 +98,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def org_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Per institution: current, readable, duplicated, cross-institution and re-delivered paths."""
     files = table(spark, root, "grant_files")
-    current = gf.pick_current(files).select("path", "org_id", "versions").cache()
-    ok_paths = prepared_ok(spark, root).select("path").withColumn("ok", F.lit(1))
-    groups = near_duplicate_groups(spark, root)
+    current = gf.pick_current(files).select("path", "org_id", "versions").checkpoint()
+    prepared = prepared_ok(spark, root)
+    ok_paths = prepared.select("path").withColumn("ok", F.lit(1))
+    fps = simhash.fingerprints(prepared.select("path", "tokens")).checkpoint()
+    groups = simhash.near_duplicate_groups(simhash.near_duplicate_pairs(fps, NEAR_DISTANCE))
     member = groups.join(current.select("path", "org_id"), "path")
     orgs_per_group = member.groupBy("group_id").agg(F.count_distinct("org_id").alias("n_orgs"))
     flagged = member.join(orgs_per_group, "group_id").select(
