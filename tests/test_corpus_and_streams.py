@@ -58,3 +58,33 @@ def test_news_stream_equals_batch(spark, sf001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     again = jobs.news_validation_stream(spark, src + "/*", os.path.join(scratch, "out"))
     assert again.count() == lines.count()
+
+
+def test_search_stream_matches_batch_per_request(spark, data_root, scratch):
+    from textlode.operators import similarity
+    from textlode.plans.corpus import prepare_corpus, segmenter_for
+
+    root = os.path.join(data_root, "sf0.001")
+    files = spark.read.parquet(os.path.join(root, "grant_files.parquet"))
+    seg = segmenter_for(spark.read.parquet(os.path.join(root, "dict_entries.parquet")))
+    requests = spark.read.parquet(os.path.join(root, "search_requests.parquet"))
+    got = jobs.search_request_stream(
+        spark,
+        os.path.join(root, "grant_files.parquet").replace(".parquet", ".parque[t]"),
+        os.path.join(root, "search_requests.parquet").replace(".parquet", ".parque[t]"),
+        os.path.join(scratch, "out"),
+        seg,
+    )
+    got_rows = sorted((r["request_id"], r["rank"], r["path"], round(r["score"], 9)) for r in got.collect())
+    want_rows = []
+    for req in requests.collect():
+        corpus = prepare_corpus(files.where(F.col("received_at") <= F.lit(req["requested_at"])), seg)
+        docs = corpus.where("status = 'ok'").select("path", "title_tokens", "tokens")
+        one = requests.where(F.col("request_id") == req["request_id"]).select(
+            "request_id", seg.segment(F.col("title")).alias("title_tokens"), seg.segment(F.col("body")).alias("tokens")
+        )
+        want_rows += [
+            (r["request_id"], r["rank"], r["path"], round(r["score"], 9))
+            for r in similarity.similar_documents(docs, one).collect()
+        ]
+    assert got_rows == sorted(want_rows)
