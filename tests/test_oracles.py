@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from textlode.plans import films, lexicon, samples
+from textlode.plans import films, lexicon, news, samples
 
-TABLES = ["ratings", "films", "dict_entries", "concepts", "sememes", "samples"]
+TABLES = ["ratings", "films", "dict_entries", "concepts", "sememes", "samples", "news_lines"]
 
 CASES = [
     (films.rating_summary, films.RATING_SUMMARY_SQL),
@@ -23,6 +23,12 @@ CASES = [
     (samples.column_stats, samples.COLUMN_STATS_SQL),
     (samples.binarize_features, samples.BINARIZE_FEATURES_SQL),
     (samples.slice_features, samples.SLICE_FEATURES_SQL),
+    (samples.read_sample_vectors, samples.READ_SAMPLE_VECTORS_SQL),
+    (samples.pearson_label_feature, samples.PEARSON_LABEL_FEATURE_SQL),
+    (films.regex_tokenize, films.REGEX_TOKENIZE_SQL),
+    (films.english_terms, films.ENGLISH_TERMS_SQL),
+    (news.read_labeled_news, news.READ_LABELED_NEWS_SQL),
+    (news.word_ngrams, news.WORD_NGRAMS_SQL),
 ]
 
 

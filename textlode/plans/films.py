@@ -162,3 +162,20 @@ SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, n_ratings DESC, film_i
 FROM s LEFT JOIN c USING (film_id)
 QUALIFY rank <= 100
 """
+
+REGEX_TOKENIZE_SQL = """
+SELECT film_id, list_filter(regexp_split_to_array(lower(title), '[^a-z0-9_]'), lambda x: x <> '') AS tokens
+FROM films
+"""
+
+ENGLISH_TERMS_SQL = """
+SELECT film_id,
+       list_filter(
+           list_transform(regexp_split_to_array(title, '[^A-Za-z0-9_]+'), lambda x: lower(x)),
+           lambda x: length(x) >= 3 AND NOT regexp_matches(x, '[0-9]')
+                     AND NOT list_contains(['the', 'a', 'an', 'of', 'or', 'in', 'for', 'by', 'on', 'but', 'is',
+                                            'not', 'with', 'as', 'was', 'if', 'they', 'are', 'this', 'and', 'it',
+                                            'have', 'from', 'at', 'my', 'be', 'that', 'to', 'what', 'which'], x)
+       ) AS terms
+FROM films
+"""

@@ -81,7 +81,7 @@ def _fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """128-bit SimHash of each ok document, as 32 hex digits."""
-    return simhash.fingerprint_hex(_fingerprints(spark, root))
+    return simhash.fingerprint_hex(simhash.fingerprints(prepared_ok(spark, root).select("path", "tokens")))
 
 
 def near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -116,3 +116,29 @@ def word2vec_documents(spark: SparkSession, root: str, out_dir: str | None = Non
     model = w2v.fit(ok)
     model.write().overwrite().save(os.path.join(folder, "word2vec"))
     return model.transform(ok).select("line_id", vector_to_array("vec").alias("vector"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what some of
+# the jobs above return; the test suite compares the jobs with it.
+READ_LABELED_NEWS_SQL = """
+WITH cut AS (
+    SELECT line_id, line, strpos(line, ',') AS comma,
+           regexp_replace(translate(split_part(line, ',', 1), '０１２３４５６７８９', '0123456789'), '^\\s+|\\s+$', '', 'g') AS lab,
+           substr(line, strpos(line, ',') + 1) AS rest
+    FROM news_lines
+), st AS (
+    SELECT *, CASE WHEN comma = 0 OR line = '' THEN 'no_label'
+                   WHEN regexp_full_match(lab, '[0-9]') THEN 'ok' ELSE 'bad_label' END AS status
+    FROM cut
+)
+SELECT line_id, CASE WHEN status = 'ok' THEN CAST(lab AS INTEGER) END AS label,
+       CASE WHEN status = 'ok' THEN list_filter(string_split(rest, ' '), lambda x: x <> '') END AS tokens,
+       status
+FROM st
+"""
+
+WORD_NGRAMS_SQL = f"""
+WITH p AS ({READ_LABELED_NEWS_SQL})
+SELECT line_id, list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]) AS ngrams
+FROM p WHERE status = 'ok'
+"""

@@ -211,3 +211,23 @@ SLICE_FEATURES_SQL = f"""
 WITH ok AS ({OK_SAMPLES_SQL})
 SELECT sample_id, [features[2], features[3]] AS sliced FROM ok WHERE set_name = 'linear'
 """
+
+READ_SAMPLE_VECTORS_SQL = """
+SELECT sample_id, set_name, label, features,
+       CASE WHEN features IS NULL
+              OR len(features) <> CASE set_name WHEN 'linear' THEN 8 WHEN 'tree' THEN 10 WHEN 'bayes' THEN 3
+                                                WHEN 'points' THEN 3 WHEN 'matrix' THEN 5 END
+              OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'bad_vector'
+            WHEN set_name IN ('linear', 'tree', 'bayes') AND label IS NULL THEN 'no_label'
+            ELSE 'ok' END AS status
+FROM samples
+"""
+
+PEARSON_LABEL_FEATURE_SQL = f"""
+WITH ok AS ({OK_SAMPLES_SQL}),
+long AS (SELECT set_name, label, unnest(features) AS x, unnest(range(len(features))) AS feature
+         FROM ok WHERE set_name IN ('linear', 'tree', 'bayes'))
+SELECT set_name, CAST(feature AS INTEGER) AS feature,
+       covar_samp(x, label) / nullif(stddev_samp(x) * stddev_samp(label), 0) AS r
+FROM long GROUP BY ALL
+"""
