@@ -69,12 +69,12 @@ class HashedNaiveBayes:
 
     def save(self, folder: str) -> None:
         """Write the model tables under `folder`."""
-        self.classes.write.mode("overwrite").parquet(os.path.join(folder, "classes"))
-        self.totals.write.mode("overwrite").parquet(os.path.join(folder, "totals"))
-        self.idf_df.write.mode("overwrite").parquet(os.path.join(folder, "idf"))
-        self.n_docs.write.mode("overwrite").parquet(os.path.join(folder, "n_docs"))
+        self.classes.write.mode("errorifexists").parquet(os.path.join(folder, "classes"))
+        self.totals.write.mode("errorifexists").parquet(os.path.join(folder, "totals"))
+        self.idf_df.write.mode("errorifexists").parquet(os.path.join(folder, "idf"))
+        self.n_docs.write.mode("errorifexists").parquet(os.path.join(folder, "n_docs"))
         spark = self.classes.sparkSession
-        spark.createDataFrame([(self.num_features,)], "num_features int").write.mode("overwrite").parquet(
+        spark.createDataFrame([(self.num_features,)], "num_features int").write.mode("errorifexists").parquet(
             os.path.join(folder, "params")
         )
 

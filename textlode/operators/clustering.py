@@ -33,7 +33,7 @@ def cluster_hashed(docs: DataFrame, folder: str, k: int = 20, max_iter: int = 20
         ]
     )
     model = pipeline.fit(ids)
-    model.write().overwrite().save(os.path.join(folder, "model"))
+    model.write().save(os.path.join(folder, "model"))
     vocabulary = [int(v) for v in model.stages[0].vocabulary]
     centres = model.stages[2].clusterCenters()
     rows = [
@@ -43,7 +43,7 @@ def cluster_hashed(docs: DataFrame, folder: str, k: int = 20, max_iter: int = 20
         if v != 0.0
     ]
     centre_df = spark.createDataFrame(rows, "cluster int, bucket int, value double")
-    centre_df.write.mode("overwrite").parquet(os.path.join(folder, "centres"))
+    centre_df.write.mode("errorifexists").parquet(os.path.join(folder, "centres"))
     centre_df = spark.read.parquet(os.path.join(folder, "centres"))
 
     assigned = model.transform(ids).select("path", F.col("cluster").cast("int"))
@@ -71,7 +71,7 @@ def cluster_hashed(docs: DataFrame, folder: str, k: int = 20, max_iter: int = 20
         )
     )
     stored_path = os.path.join(folder, "assignments")
-    out.write.mode("overwrite").parquet(stored_path)
+    out.write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     cost = stored.agg(F.sum("sq_distance")).first()[0]
     return stored, cost

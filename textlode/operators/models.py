@@ -53,9 +53,9 @@ class LabelledNaiveBayes:
         )
 
     def save(self, folder: str) -> None:
-        self.model.write().overwrite().save(os.path.join(folder, "model"))
+        self.model.write().save(os.path.join(folder, "model"))
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(x,) for x in self.labels], "label double").coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame([(x,) for x in self.labels], "label double").coalesce(1).write.mode("errorifexists").parquet(
             os.path.join(folder, "labels")
         )
 
@@ -100,7 +100,7 @@ def save_centres(model, folder: str) -> None:
     """Write cluster centres as `(cluster, centre)` rows."""
     spark = SparkSession.getActiveSession()
     rows = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
-    spark.createDataFrame(rows, "cluster int, centre array<double>").write.mode("overwrite").parquet(folder)
+    spark.createDataFrame(rows, "cluster int, centre array<double>").write.mode("errorifexists").parquet(folder)
 
 
 # -- trees -------------------------------------------------------------------------------

@@ -199,5 +199,5 @@ def rank_films(valid: DataFrame, catalogue: DataFrame, k: int = 100) -> DataFram
 def save_als(model: ALSModel, folder: str) -> str:
     """Write a fitted model; returns its folder."""
     path = os.path.join(folder, "als")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path

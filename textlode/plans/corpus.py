@@ -62,7 +62,7 @@ def prepare_corpus(grant_files: DataFrame, segmenter: Segmenter) -> DataFrame:
 def write_prepared(prepared: DataFrame, out_dir: str) -> dict:
     """Write the prepared corpus table and return row counts per status."""
     path = os.path.join(out_dir, "prepared")
-    prepared.write.mode("overwrite").parquet(path)
+    prepared.write.mode("errorifexists").parquet(path)
     stored = prepared.sparkSession.read.parquet(path)
     return {r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
 

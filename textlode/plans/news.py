@@ -101,7 +101,7 @@ def classify_news(spark: SparkSession, root: str, out_dir: str | None = None) ->
         news.class_name(F.col("prediction")).alias("predicted_name"),
     )
     stored_path = os.path.join(folder, "predictions")
-    out.write.mode("overwrite").parquet(stored_path)
+    out.write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     acc = accuracy_table(stored.select(F.col("label").cast("double"), F.col("prediction").cast("double"))).first()
     report(spark, folder, "accuracy", {"n": acc["n"], "accuracy": acc["accuracy"], "error_rate": acc["error_rate"]})
@@ -114,7 +114,7 @@ def word2vec_documents(spark: SparkSession, root: str, out_dir: str | None = Non
     ok = _ok(spark, root).select("line_id", "tokens")
     w2v = Word2Vec(vectorSize=3, minCount=0, inputCol="tokens", outputCol="vec", seed=42)
     model = w2v.fit(ok)
-    model.write().overwrite().save(os.path.join(folder, "word2vec"))
+    model.write().save(os.path.join(folder, "word2vec"))
     return model.transform(ok).select("line_id", vector_to_array("vec").alias("vector"))
 
 

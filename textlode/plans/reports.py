@@ -22,7 +22,7 @@ def report(spark: SparkSession, folder: str, name: str, figures: dict) -> dict:
     """Log run figures and keep them as a one-line JSON table next to the job's output."""
     log.info("%s: %s", name, figures)
     spark.createDataFrame([(json.dumps(figures, default=str),)], "value string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(os.path.join(folder, f"_report_{name}"))
     return figures
 
@@ -30,5 +30,5 @@ def report(spark: SparkSession, folder: str, name: str, figures: dict) -> dict:
 def write_and_read(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `df` as Parquet under `folder/name` and return the stored table."""
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

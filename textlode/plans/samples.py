@@ -123,7 +123,7 @@ def random_forest(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Regression forest of three trees (depth 4); test MSE reported and the trees dumped as text."""
     folder = output_dir(spark, "random_forest", out_dir)
     model, pred = models.random_forest(_ok(spark, root, "tree"), 3, 4, 32, 0.7, seed=1)
-    spark.createDataFrame([(model.toDebugString,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(model.toDebugString,)], "value string").coalesce(1).write.mode("errorifexists").text(
         os.path.join(folder, "trees")
     )
     out = write_and_read(pred.select("sample_id", "label", "prediction"), folder, "predictions")
@@ -163,7 +163,7 @@ def svd_components(spark: SparkSession, root: str, out_dir: str | None = None) -
     rows = _ok(spark, root, "matrix")
     sing, v = models.svd(rows, 5, 3)
     u_basis = v / sing if len(sing) else v
-    rows.select("sample_id", models.project("features", u_basis).alias("u")).write.mode("overwrite").parquet(
+    rows.select("sample_id", models.project("features", u_basis).alias("u")).write.mode("errorifexists").parquet(
         os.path.join(folder, "u")
     )
     out = [(i + 1, float(s), [float(x) for x in v[:, i]]) for i, s in enumerate(sing)]

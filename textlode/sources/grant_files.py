@@ -156,9 +156,9 @@ def ingest_grant_files(grant_files: DataFrame) -> DataFrame:
 def write_ingested(grant_files: DataFrame, out_dir: str) -> dict:
     """Write decoded deliveries to `out_dir/decoded` and failed ones to `out_dir/quarantine`."""
     ingested = ingest_grant_files(grant_files)
-    ingested.write.mode("overwrite").parquet(os.path.join(out_dir, "decoded"))
+    ingested.write.mode("errorifexists").parquet(os.path.join(out_dir, "decoded"))
     stored = ingested.sparkSession.read.parquet(os.path.join(out_dir, "decoded"))
-    stored.where(F.col("status") != "ok").select("path", "received_at", "status").write.mode("overwrite").parquet(
+    stored.where(F.col("status") != "ok").select("path", "received_at", "status").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "quarantine")
     )
     counts = {r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -240,6 +240,6 @@ def skipped_by_transcode(grant_files: DataFrame) -> DataFrame:
 def write_transcoded(grant_files: DataFrame, out_dir: str) -> int:
     """Write one UTF-8 file per document (binary rows, one Parquet row per file) and the skip report."""
     spark: SparkSession = grant_files.sparkSession
-    transcode_corpus(grant_files).write.mode("overwrite").parquet(os.path.join(out_dir, "files"))
-    skipped_by_transcode(grant_files).write.mode("overwrite").parquet(os.path.join(out_dir, "skipped"))
+    transcode_corpus(grant_files).write.mode("errorifexists").parquet(os.path.join(out_dir, "files"))
+    skipped_by_transcode(grant_files).write.mode("errorifexists").parquet(os.path.join(out_dir, "skipped"))
     return spark.read.parquet(os.path.join(out_dir, "skipped")).count()

@@ -60,10 +60,10 @@ def read_labeled_news(news_lines: DataFrame) -> DataFrame:
 
 def write_labeled_news(parsed: DataFrame, out_dir: str) -> None:
     """Valid lines to `out_dir/train`; invalid ones with path, line_no and status to `out_dir/quarantine`."""
-    parsed.where("status = 'ok'").select("line_id", "label", "tokens").write.mode("overwrite").parquet(
+    parsed.where("status = 'ok'").select("line_id", "label", "tokens").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "train")
     )
-    parsed.where("status <> 'ok'").select("line_id", "path", "line_no", "status").write.mode("overwrite").parquet(
+    parsed.where("status <> 'ok'").select("line_id", "path", "line_no", "status").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "quarantine")
     )
 

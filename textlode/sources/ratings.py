@@ -60,8 +60,8 @@ def write_validated(ratings: DataFrame, films: DataFrame, out_dir: str) -> dict:
     """Write valid rows and quarantined invalid rows with a reason; return the counts."""
     distinct = ratings.distinct()
     rows = _classified(distinct, films)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(os.path.join(out_dir, "valid"))
-    rows.where(F.col("reason").isNotNull() & (F.col("reason") != "not_seen")).write.mode("overwrite").parquet(
+    rows.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(os.path.join(out_dir, "valid"))
+    rows.where(F.col("reason").isNotNull() & (F.col("reason") != "not_seen")).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "quarantine")
     )
     spark = ratings.sparkSession

@@ -39,7 +39,7 @@ def ok_set(samples: DataFrame, set_name: str) -> DataFrame:
 
 def write_quarantine(parsed: DataFrame, out_dir: str) -> None:
     """Rows whose status is not ok, for inspection."""
-    parsed.where("status <> 'ok'").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    parsed.where("status <> 'ok'").write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
 
 
 def to_libsvm_lines(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def to_libsvm_lines(rows: DataFrame) -> DataFrame:
 
 def write_libsvm(rows: DataFrame, folder: str) -> None:
     """Write labelled points as LIBSVM text files."""
-    to_libsvm_lines(rows).write.mode("overwrite").text(folder)
+    to_libsvm_lines(rows).write.mode("errorifexists").text(folder)
 
 
 def read_libsvm(spark: SparkSession, folder: str, num_features: int) -> DataFrame:
