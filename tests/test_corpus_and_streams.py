@@ -88,3 +88,21 @@ def test_search_stream_matches_batch_per_request(spark, data_root, scratch):
             for r in similarity.similar_documents(docs, one).collect()
         ]
     assert got_rows == sorted(want_rows)
+
+
+def test_ingest_stream_restart_has_no_loss_or_duplicates(spark, sf001, scratch):
+    files = spark.read.parquet(os.path.join(sf001, "grant_files.parquet"))
+    src = os.path.join(scratch, "deliveries")
+    cut = files.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    early = files.where(F.col("received_at") <= F.lit(cut))
+    late = files.where(F.col("received_at") > F.lit(cut))
+    early.write.parquet(src + "/a")
+    # A delivery repeated in a later file must still be counted once.
+    late.unionByName(early.limit(1)).write.parquet(src + "/b")
+    out = os.path.join(scratch, "out")
+    first = jobs.ingest_stream(spark, src + "/a", out)
+    assert first.count() == early.distinct().count()
+    again = jobs.ingest_stream(spark, src + "/*", out)
+    want = gf.ingest_grant_files(files)
+    key = ["path", "received_at", "status"]
+    assert sorted(map(tuple, again.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlode.operators.terms import hashed_term_counts, idf
+from textlode.session import checked_broadcast
+
+MAX_CLASSES = 100_000
 
 
 def fit_idf(counts: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,10 +96,10 @@ class HashedNaiveBayes:
         x = apply_idf(counts, self.idf_df, self.n_docs)
         sum_x = x.groupBy(key).agg(F.sum("x").alias("sum_x"))
         dots = x.join(self.totals, "bucket").groupBy(key, "label").agg(F.sum(F.col("x") * F.col("log_count")).alias("dot"))
-        # The class table has one row per class label, a bound set by the label domain.
+        # One row per class label; its size is checked before every document is paired with it.
         all_docs = docs.select(key).join(sum_x, key, "left").fillna(0.0, ["sum_x"])
         scored = (
-            all_docs.crossJoin(F.broadcast(self.classes))
+            all_docs.crossJoin(checked_broadcast(self.classes, MAX_CLASSES, "class table"))
             .join(dots, [key, "label"], "left")
             .select(
                 key,

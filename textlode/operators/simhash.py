@@ -5,9 +5,9 @@ array `aggregate` over the token's UTF-16 units using limb arithmetic in the JVM
 are counted per document with NumPy over its own hash arrays, so nothing is shuffled.
 
 Pairs within Hamming distance d are found exactly with the pigeonhole principle: the 128
-bits are dealt into d + 3 interleaved bands (bit i goes to band i mod (d + 3)); two
-fingerprints at distance <= d agree on at least 3 whole bands, so they share the key made of
-some 3 bands. Interleaving matters because the high bits of short tokens are almost always
+bits are dealt into d + 5 interleaved bands (bit i goes to band i mod (d + 5)); two
+fingerprints at distance <= d agree on at least 5 whole bands, so they share the key made of
+some 5 bands. Interleaving matters because the high bits of short tokens are almost always
 zero: contiguous bands would put most documents under one key.
 """
 
@@ -131,13 +131,19 @@ def _band_masks(n_bands: int) -> list[list[int]]:
     return masks
 
 
-def band_keys(max_distance: int) -> list[list[int]]:
-    """Limb masks of every 3-band combination; one of them is shared by any close pair."""
-    n_bands = max_distance + 3
+def band_keys(max_distance: int, extra_bands: int = 5) -> list[list[int]]:
+    """Limb masks of the band combinations that any pair within `max_distance` must share.
+
+    With b = max_distance + extra_bands interleaved bands, at most max_distance bands can
+    differ, so a close pair agrees on some (b - max_distance)-band combination. Wider keys
+    (here 5 of 8 bands, 80 bits) make accidental collisions between unrelated documents rare
+    even when many high bits are constant.
+    """
+    n_bands = max_distance + extra_bands
     masks = _band_masks(n_bands)
     keys = []
-    for combo in combinations(range(n_bands), 3):
-        keys.append([masks[combo[0]][i] | masks[combo[1]][i] | masks[combo[2]][i] for i in range(4)])
+    for combo in combinations(range(n_bands), n_bands - max_distance):
+        keys.append([sum(masks[b][i] for b in combo) for i in range(4)])
     return keys
 
 
