@@ -40,6 +40,7 @@ def test_fingerprint_example(spark):
 
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(7)
+    # Made-up token lists with planted near copies.
     vocab = ["甲", "乙", "丙丁", "戊", "己庚辛", "x", "yz"]
     base = [[rng.choice(vocab) for _ in range(30)] for _ in range(6)]
     docs = []
@@ -102,6 +103,7 @@ def test_tfidf_golden(spark):
 
 def test_document_topk_matches_brute_force(spark):
     rng = random.Random(11)
+    # Made-up documents over a twelve-character vocabulary.
     vocab = [chr(0x4E00 + i) for i in range(12)]
     docs = [(f"d{i:02d}", [rng.choice(vocab) for _ in range(rng.randint(0, 15))]) for i in range(30)]
     df = spark.createDataFrame(docs, "path string, tokens array<string>")
