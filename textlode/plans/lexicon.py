@@ -95,7 +95,8 @@ def taxonomy_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Similarity of the Chinese names of the main sememes of asked word pairs."""
     sp = _sense_pairs(spark, root)
     names = sp.select(
-        F.substring_index("main1", "|", -1).alias("a"), F.substring_index("main2", "|", -1).alias("b")
+        F.expr("substring(main1, instr(main1, '|') + 1)").alias("a"),
+        F.expr("substring(main2, instr(main2, '|') + 1)").alias("b"),
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     return lx.name_similarity(names, _sememes(spark, root))
 
