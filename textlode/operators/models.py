@@ -14,7 +14,7 @@ import os
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -246,8 +246,3 @@ def project(col: str, basis: np.ndarray):
             F.aggregate(F.zip_with(F.col(col), coeffs, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         )
     return F.array(*cols)
-
-
-def vector_column_to_array(col: str):
-    """Dense array of an ML vector column."""
-    return vector_to_array(F.col(col))

@@ -146,9 +146,4 @@ def all_occurrences(text: str, words: frozenset, lengths: tuple) -> list[str]:
     return out
 
 
-def segment_documents(docs: DataFrame, segmenter: Segmenter, text_col: str = "section") -> DataFrame:
-    """Add `tokens` (longest match) of the cleaned `text_col`."""
-    return docs.withColumn("tokens", segmenter.segment(F.col(text_col)))
-
-
-__all__ = ["Segmenter", "trie_pattern", "segment_documents", "CHINESE"]
+__all__ = ["Segmenter", "trie_pattern", "all_occurrences", "CHINESE"]

@@ -94,6 +94,7 @@ def recommend_films(spark: SparkSession, root: str, out_dir: str | None = None)
     folder = output_dir(spark, "recommend_films", out_dir)
     rt.write_validated(table(spark, root, "ratings"), table(spark, root, "films"), folder)
     split, _, best = _tuned(spark, root)
+    rec.save_als(best, folder)
     valid = spark.read.parquet(f"{folder}/valid").drop("reason")
     recs = rec.recommend(best, valid, _catalogue(spark, root), 10)
     return write_and_read(recs, folder, "recommendations")
