@@ -51,9 +51,22 @@ def random_split(valid: DataFrame, train_share: float = 0.6, seed: int = 11) ->
     return valid.withColumn("split", F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test")))
 
 
-def als_estimator(rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 7) -> ALS:
+# Ratings per ALS block: fewer, fuller blocks for small inputs, up to the cluster's parallelism.
+RATINGS_PER_BLOCK = 200_000
+
+
+def als_blocks(train: DataFrame) -> int:
+    """User and item block count for `train`: grows with its size, at most the default parallelism."""
+    n = train.count()
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(parallelism, -(-n // RATINGS_PER_BLOCK))))
+
+
+def als_estimator(rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 7, blocks: int = 10) -> ALS:
     """Explicit-feedback ALS over (user_id, item_id, rating); unknown users or films are dropped."""
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
@@ -84,7 +97,7 @@ def als_model(split: DataFrame, rank: int = 10, max_iter: int = 20, reg: float =
     ensure_checkpoint_dir(split.sparkSession)
     train = split.where("split = 'train'").cache()
     test = split.where("split = 'test'")
-    model = als_estimator(rank, max_iter, reg, seed).fit(train)
+    model = als_estimator(rank, max_iter, reg, seed, als_blocks(train)).fit(train)
     stats = error_stats(model, train, "train").unionByName(error_stats(model, test, "test"))
     return model, stats
 
@@ -110,8 +123,9 @@ def tune_als(split: DataFrame, grid=ALS_GRID, seed: int = 7):
     test = split.where("split = 'test'")
     results = []
     best = None
+    blocks = als_blocks(train)
     for rank, reg, max_iter in grid:
-        model = als_estimator(rank, max_iter, reg, seed).fit(train)
+        model = als_estimator(rank, max_iter, reg, seed, blocks).fit(train)
         v = rmse_of(model, validation)
         results.append([rank, reg, max_iter, v])
         if v is not None and (best is None or v < best[0]):

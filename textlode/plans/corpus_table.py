@@ -46,6 +46,7 @@ def merge_into_corpus(batch: DataFrame, folder: str, n_buckets: int = N_BUCKETS)
     incoming = decode_rows(pick_current(batch)).drop("versions").withColumn("bucket", bucket)
     path = _table_path(folder)
     if _exists(spark, path):
+        # At most n_buckets rows, a bound fixed when the table is created.
         touched = incoming.select("bucket").distinct()
         stored = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
         combined = incoming.unionByName(stored)
