@@ -1,67 +1,46 @@
-"""The path-keyed corpus table and its merge.
-
-The table lives in a folder as Parquet partitioned by a hash bucket of the path. A merge
-reads only the buckets its batch touches, combines stored rows with the batch's current
-versions by the same order-free rule as the batch job (latest arrival, then greatest bytes,
-arrival sets unioned), cuts the lineage with a reliable checkpoint, and overwrites just
-those buckets. Merging a batch twice, or batches in any order, gives the same table.
+"""The path-keyed corpus table: an append-only log of per-path versions, merged on read.
+
+A merge reduces its batch to one current delivery per path (decoded once) and appends that
+to the table's log as one segment; it never rewrites what is stored, so its cost follows
+the batch, not the table. Reading resolves each path with the same order-free rule as the
+batch job (latest arrival, then greatest bytes; arrival sets unioned). Appending a batch
+twice, or batches in any order, therefore gives the same current table. A stream passes its
+batch id, so a replayed batch rewrites its own segment instead of adding another.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlode.session import ensure_checkpoint_dir
 from textlode.sources.grant_files import decode_rows, pick_current
 
-N_BUCKETS = 64
 _RAW = ["received_at", "content", "modified_at", "org_id", "file_name", "fmt"]
 _DECODED = ["format", "encoding", "status", "text", "page"]
 
 
-def _table_path(folder: str) -> str:
-    return os.path.join(folder, "corpus")
-
-
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows of a corpus table, with `versions`."""
-    return spark.read.parquet(_table_path(folder)).withColumn("versions", F.size("arrivals").cast("long"))
+def _log_path(folder: str) -> str:
+    return os.path.join(folder, "corpus_log")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def merge_into_corpus(batch: DataFrame, folder: str, batch_id: int | str | None = None) -> None:
+    """Append the current versions of raw deliveries `batch` to the corpus table under `folder`."""
+    segment = f"segment={batch_id if batch_id is not None else uuid.uuid4().hex}"
+    rows = decode_rows(pick_current(batch)).drop("versions")
+    rows.write.mode("overwrite").parquet(os.path.join(_log_path(folder), segment))
 
 
-def merge_into_corpus(batch: DataFrame, folder: str, n_buckets: int = N_BUCKETS) -> None:
-    """Merge raw deliveries `batch` into the corpus table under `folder`."""
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64("path"), F.lit(n_buckets)).cast("int")
-    incoming = decode_rows(pick_current(batch)).drop("versions").withColumn("bucket", bucket)
-    path = _table_path(folder)
-    if _exists(spark, path):
-        # At most n_buckets rows, a bound fixed when the table is created.
-        touched = incoming.select("bucket").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-        combined = incoming.unionByName(stored)
-    else:
-        combined = incoming
+def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows of a corpus table: one per path, with `versions` (distinct arrival times)."""
+    log = spark.read.parquet(_log_path(folder))
     best = F.max(F.struct(*_RAW, *_DECODED)).alias("best")
-    merged = combined.groupBy("bucket", "path").agg(
-        best, F.array_distinct(F.flatten(F.collect_list("arrivals"))).alias("arrivals")
-    )
-    flat = merged.select("bucket", "path", *[F.col(f"best.{c}").alias(c) for c in _RAW + _DECODED], "arrivals")
-    # Cut the lineage to the stored files before overwriting them.
-    frozen = flat.checkpoint(eager=True)
-    (
-        frozen.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+    merged = log.groupBy("path").agg(best, F.array_distinct(F.flatten(F.collect_list("arrivals"))).alias("arrivals"))
+    return merged.select(
+        "path",
+        *[F.col(f"best.{c}").alias(c) for c in _RAW + _DECODED],
+        "arrivals",
+        F.size("arrivals").cast("long").alias("versions"),
     )
