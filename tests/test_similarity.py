@@ -1,5 +1,6 @@
 """Fingerprints, near duplicates, sentence scores and TF-IDF against brute-force models."""
 
+import collections
 import itertools
 import math
 import random
@@ -62,6 +63,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == want
     groups = simhash.near_duplicate_groups(simhash.near_duplicate_pairs(simhash.fingerprints(df), 3)).collect()
     assert {r["path"] for r in groups} == {p for pair in want for p in pair}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in want:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    sizes = collections.Counter(find(p) for p in parent)
+    assert {(r["path"], r["group_id"], r["group_size"]) for r in groups} == {(p, find(p), sizes[find(p)]) for p in parent}
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)] + [("x", "y")], "src string, dst string")
+    comp = {r["node"]: r["component"] for r in simhash.connected_components(chain).collect()}
+    assert all(comp[f"n{i:03d}"] == "n000" for i in range(61)) and comp["y"] == "x"
 
 
 def test_sentence_scores(spark):

@@ -186,31 +186,44 @@ def near_duplicate_pairs(fp: DataFrame, max_distance: int = 3, key: str = "path"
     ).where(F.col("path_a") != F.col("path_b"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """`(node, component)`: smallest node of each connected component, by label propagation.
+def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+    """`(node, component)`: smallest node of each connected component.
 
-    Each round every node takes the smallest label among itself and its neighbours; the
-    loop stops when no label changes. Lineage is cut with reliable checkpoints.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
+    into a star around its smallest node in O(log^2 n) rounds, whatever the component's
+    diameter. Each round is a grouped minimum and a join; lineage is cut with reliable
+    checkpoints, and the loop stops when a round leaves the edge set unchanged.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    und = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+
+    def undirected(e: DataFrame) -> DataFrame:
+        both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        return both.where(F.col("src") != F.col("dst")).distinct()
+
+    def large_star(e: DataFrame) -> DataFrame:
+        m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+        out = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        return undirected(out)
+
+    def small_star(e: DataFrame) -> DataFrame:
+        low = e.where(F.col("dst") <= F.col("src"))
+        m = low.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+        spokes = low.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        hub = m.select("src", F.col("m").alias("dst"))
+        return undirected(spokes.unionByName(hub))
+
+    current = undirected(edges).checkpoint()
     for round_no in range(max_rounds):
-        offers = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), F.col("component").alias("offer"))
-        new = (
-            labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        )
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
+        nxt = small_star(large_star(current))
+        nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
             break
-    return labels
+    return current.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.min("dst"), F.first("src")).alias("component")
+    )
 
 
 def near_duplicate_groups(pairs: DataFrame) -> DataFrame:
