@@ -28,8 +28,11 @@ from textlode.session import collect_bounded
 # Ship this module's scan function by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on dictionary and stop-list entries that may be shipped inside the plan.
-MAX_DICTIONARY_TERMS = 2_000_000
+# Dictionaries up to this size travel inside the plan as one trie-shaped pattern; larger ones
+# travel once per executor as a broadcast variable and are scanned by a pandas function.
+PATTERN_TERMS = 200_000
+# Upper bound on dictionary and stop-list entries collected for either way.
+MAX_DICTIONARY_TERMS = 20_000_000
 
 
 def _escape(ch: str) -> str:
@@ -70,13 +73,25 @@ class Segmenter:
     number of DataFrames without re-reading the word lists.
     """
 
-    def __init__(self, terms: list[str], stop_words: list[str]):
+    def __init__(self, terms: list[str], stop_words: list[str], pattern_terms: int = PATTERN_TERMS):
         self.terms = sorted(set(t for t in terms if t))
         self.stop_words = sorted(set(t for t in stop_words if t))
-        trie = trie_pattern(self.terms)
-        fallback = "[A-Za-z0-9_]+|."
-        self.pattern = "(?s)" + (f"(?:{trie})|{fallback}" if trie else fallback)
         self.lengths = sorted({len(t) for t in self.terms}, reverse=True)
+        self.use_pattern = len(self.terms) <= pattern_terms
+        self._shared = None
+        if self.use_pattern:
+            trie = trie_pattern(self.terms)
+            fallback = "[A-Za-z0-9_]+|."
+            self.pattern = "(?s)" + (f"(?:{trie})|{fallback}" if trie else fallback)
+        else:
+            self.pattern = None
+
+    def _broadcast(self):
+        """The word set and lengths as a broadcast variable, created once per segmenter."""
+        if self._shared is None:
+            spark = SparkSession.getActiveSession()
+            self._shared = spark.sparkContext.broadcast((frozenset(self.terms), tuple(self.lengths)))
+        return self._shared
 
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, max_terms: int = MAX_DICTIONARY_TERMS) -> "Segmenter":
@@ -103,7 +118,16 @@ class Segmenter:
     # -- longest match --------------------------------------------------------------------
     def cut_all(self, cleaned: Column) -> Column:
         """Longest-match tokens of already cleaned text, stop words still in."""
-        return F.regexp_extract_all(cleaned, F.lit(self.pattern), 0)
+        if self.use_pattern:
+            return F.regexp_extract_all(cleaned, F.lit(self.pattern), 0)
+        shared = self._broadcast()
+
+        @F.pandas_udf(T.ArrayType(T.StringType()))
+        def longest(texts: pd.Series) -> pd.Series:
+            words, lengths = shared.value
+            return pd.Series([longest_matches(t or "", words, lengths) for t in texts])
+
+        return longest(cleaned)
 
     def cut(self, cleaned: Column) -> Column:
         """Longest-match tokens of cleaned text with stop words removed."""
@@ -121,8 +145,7 @@ class Segmenter:
         The scan runs in an Arrow-batched pandas function over each row's cleaned text; the
         word set travels once per executor as a broadcast variable.
         """
-        spark = SparkSession.getActiveSession()
-        shared = spark.sparkContext.broadcast((frozenset(self.terms), tuple(self.lengths)))
+        shared = self._broadcast()
 
         @F.pandas_udf(T.ArrayType(T.StringType()))
         def every_occurrence(texts: pd.Series) -> pd.Series:
@@ -132,6 +155,27 @@ class Segmenter:
         return self.drop_stop_words(every_occurrence(cleaned))
 
 
+def _ascii_word(ch: str) -> bool:
+    return ch.isascii() and (ch.isalnum() or ch == "_")
+
+
+def longest_matches(text: str, words: frozenset, lengths: tuple) -> list[str]:
+    """Left-to-right longest dictionary match; else a run of ASCII word characters; else one character."""
+    out = []
+    i = 0
+    n = len(text)
+    while i < n:
+        hit = next((text[i:i + L] for L in lengths if i + L <= n and text[i:i + L] in words), None)
+        if hit is None:
+            j = i
+            while j < n and _ascii_word(text[j]):
+                j += 1
+            hit = text[i:j] if j > i else text[i]
+        out.append(hit)
+        i += len(hit)
+    return out
+
+
 def all_occurrences(text: str, words: frozenset, lengths: tuple) -> list[str]:
     """Dictionary words at every start (longer first), plus characters no word covers."""
     out = []
@@ -146,4 +190,4 @@ def all_occurrences(text: str, words: frozenset, lengths: tuple) -> list[str]:
     return out
 
 
-__all__ = ["Segmenter", "trie_pattern", "all_occurrences", "CHINESE"]
+__all__ = ["Segmenter", "trie_pattern", "all_occurrences", "longest_matches", "CHINESE"]
