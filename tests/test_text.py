@@ -56,3 +56,21 @@ def test_decode_bytes():
     assert decode_bytes(b"PK\x03\x04junk")[2] == "corrupt"
     html = "　<HTML><title>t</title><article>a<br/>b</article></html>".encode()
     assert decode_bytes(html)[:4] == ("html", "utf-8", "ok", "ab")
+
+
+def test_tokenizers(spark):
+    from textlode.operators import tokens
+
+    df = spark.createDataFrame([(1, "Logistic,regression,models,are,neat"), (2, ""), (3, " A  b "), (4, "   ")], "id int, text string")
+    ws = {r["id"]: r["tokens"] for r in tokens.tokenize_whitespace(df).collect()}
+    assert ws == {1: ["logistic,regression,models,are,neat"], 2: [], 3: ["", "a", "", "b"], 4: []}
+    rx = {r["id"]: r["tokens"] for r in tokens.regex_tokenize(df, "text").collect()}
+    assert rx[1] == ["logistic", "regression", "models", "are", "neat"] and rx[2] == []
+    terms = tokens.english_terms(spark.createDataFrame([("The Day of the Jackal 2 (1973)",)], "text string"), "text")
+    assert terms.first()["terms"] == ["day", "jackal"]
+    ngrams = tokens.word_ngrams(spark.createDataFrame([(["Hi", "I", "heard"],), (["x"],)], "t array<string>"), "t")
+    assert [r["ngrams"] for r in ngrams.collect()] == [["Hi I", "I heard"], []]
+    removed = tokens.remove_stop_words(
+        spark.createDataFrame([(["I", "saw", "The", "red", "baloon"],)], "t array<string>"), "t", ["the", "i"], "k"
+    )
+    assert removed.first()["k"] == ["saw", "red", "baloon"]

@@ -15,8 +15,14 @@ ENGLISH_STOP_WORDS = [
 
 
 def tokenize_whitespace(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-    """Lower-case and split at each white space character; trailing empty pieces dropped."""
-    return Tokenizer(inputCol=text, outputCol=out).transform(df)
+    """Lower-case and split at each white space character; trailing empty pieces dropped.
+
+    Empty text therefore has no tokens (the tokenizer alone would return one empty piece).
+    """
+    tokenized = Tokenizer(inputCol=text, outputCol=out).transform(df)
+    return tokenized.withColumn(
+        out, F.when(F.col(text) == "", F.array().cast("array<string>")).otherwise(F.col(out))
+    )
 
 
 def regex_tokenize(df: DataFrame, text: str, out: str = "tokens") -> DataFrame:
