@@ -29,6 +29,9 @@ CASES = [
     (films.english_terms, films.ENGLISH_TERMS_SQL),
     (news.read_labeled_news, news.READ_LABELED_NEWS_SQL),
     (news.word_ngrams, news.WORD_NGRAMS_SQL),
+    (news.tokenize_whitespace, news.TOKENIZE_WHITESPACE_SQL),
+    (news.remove_stop_words, news.REMOVE_STOP_WORDS_SQL),
+    (news.class_hot_words, news.CLASS_HOT_WORDS_SQL),
 ]
 
 

@@ -19,9 +19,11 @@ def tokenize_whitespace(df: DataFrame, text: str = "text", out: str = "tokens")
 
     Empty text therefore has no tokens (the tokenizer alone would return one empty piece).
     """
-    tokenized = Tokenizer(inputCol=text, outputCol=out).transform(df)
+    # The transformer's function must never see a null, whatever order filters run in.
+    safe = df.withColumn("_tokenizer_in", F.coalesce(F.col(text), F.lit("")))
+    tokenized = Tokenizer(inputCol="_tokenizer_in", outputCol=out).transform(safe).drop("_tokenizer_in")
     return tokenized.withColumn(
-        out, F.when(F.col(text) == "", F.array().cast("array<string>")).otherwise(F.col(out))
+        out, F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.col(out))
     )
 
 
@@ -44,10 +46,12 @@ def english_terms(df: DataFrame, text: str, out: str = "terms", stop_words: list
 
 def remove_stop_words(df: DataFrame, tokens: str, stop_words: list[str], out: str = "filtered") -> DataFrame:
     """Drop tokens equal to a stop word ignoring case; kept tokens keep order, case and repeats."""
-    remover = StopWordsRemover(inputCol=tokens, outputCol=out, stopWords=stop_words, caseSensitive=False)
-    return remover.transform(df)
+    safe = df.withColumn("_remover_in", F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+    remover = StopWordsRemover(inputCol="_remover_in", outputCol=out, stopWords=stop_words, caseSensitive=False)
+    return remover.transform(safe).drop("_remover_in")
 
 
 def word_ngrams(df: DataFrame, tokens: str, n: int = 2, out: str = "ngrams") -> DataFrame:
     """Runs of n adjacent tokens joined by one space."""
-    return NGram(n=n, inputCol=tokens, outputCol=out).transform(df)
+    safe = df.withColumn("_ngram_in", F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+    return NGram(n=n, inputCol="_ngram_in", outputCol=out).transform(safe).drop("_ngram_in")

@@ -142,3 +142,36 @@ WITH p AS ({READ_LABELED_NEWS_SQL})
 SELECT line_id, list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]) AS ngrams
 FROM p WHERE status = 'ok'
 """
+
+_OK_TEXT_SQL = f"""
+SELECT line_id, label, tokens, substr(n.line, strpos(n.line, ',') + 1) AS text
+FROM ({READ_LABELED_NEWS_SQL}) p JOIN news_lines n USING (line_id)
+WHERE p.status = 'ok'
+"""
+
+TOKENIZE_WHITESPACE_SQL = f"""
+WITH o AS ({_OK_TEXT_SQL}),
+t AS (SELECT line_id, regexp_replace(lower(text), '[ \\t\\n\\x0b\\f\\r]+$', '') AS body FROM o)
+SELECT line_id,
+       CASE WHEN body = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(body, '[ \\t\\n\\x0b\\f\\r]') END AS tokens
+FROM t
+"""
+
+_STOP_SQL = """
+SELECT DISTINCT lower(regexp_replace(replace(term, chr(65279), ''), '^\\s+|\\s+$', '', 'g')) AS w
+FROM dict_entries WHERE list_name IN ('stop_general', 'stop_domain')
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH o AS ({_OK_TEXT_SQL}), s AS (SELECT list(w) AS ws FROM ({_STOP_SQL}))
+SELECT line_id, list_filter(tokens, lambda x: NOT list_contains(s.ws, lower(x))) AS tokens
+FROM o, s
+"""
+
+CLASS_HOT_WORDS_SQL = f"""
+WITH k AS ({REMOVE_STOP_WORDS_SQL}), o AS ({_OK_TEXT_SQL}),
+c AS (SELECT o.label, unnest(k.tokens) AS term FROM k JOIN o USING (line_id)),
+n AS (SELECT label, term, count(*) AS count FROM c GROUP BY ALL)
+SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY count DESC, term DESC) AS INTEGER) AS rank, term, count
+FROM n QUALIFY rank <= 20
+"""
