@@ -111,7 +111,7 @@ def classify_news(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def word2vec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Skip-gram vectors of size 3 (min count 0); each line is the mean of its word vectors."""
     folder = output_dir(spark, "word2vec_documents", out_dir)
-    ok = _ok(spark, root).select("line_id", "tokens")
+    ok = _ok(spark, root).select("line_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
     w2v = Word2Vec(vectorSize=3, minCount=0, inputCol="tokens", outputCol="vec", seed=42)
     model = w2v.fit(ok)
     model.write().save(os.path.join(folder, "word2vec"))
