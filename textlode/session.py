@@ -89,7 +89,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small reference table to the driver after checking its size."""
+    """Collect a small lookup table to the driver after checking its size."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is too large to collect")
