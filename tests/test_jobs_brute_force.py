@@ -148,3 +148,24 @@ def test_classifier_accuracy(spark, sf001, scratch):
     pred = news.classify_news(spark, sf001, out_dir=scratch).collect()
     acc = np.mean([r["label"] == r["prediction"] for r in pred])
     assert acc >= 0.6
+
+
+def test_lsh_search_reports_true_jaccard(spark, sf001):
+    docs = {r["path"]: set(r["tokens"]) for r in corpus.prepared_ok(spark, sf001).collect()}
+    seg = corpus.segmenter_for(spark.read.parquet(os.path.join(sf001, "dict_entries.parquet")))
+    reqs = {
+        r["request_id"]: set(r["bt"])
+        for r in spark.read.parquet(os.path.join(sf001, "search_requests.parquet"))
+        .select("request_id", seg.segment(F.col("body")).alias("bt"))
+        .collect()
+    }
+    rows = search.approx_similar_documents(spark, sf001).collect()
+    assert rows
+    seen = collections.defaultdict(list)
+    for r in rows:
+        q, d = reqs[r["request_id"]], docs[r["path"]]
+        assert math.isclose(r["jaccard"], len(q & d) / len(q | d), rel_tol=1e-9)
+        seen[r["request_id"]].append((r["rank"], r["jaccard"]))
+    for ranks in seen.values():
+        values = [j for _, j in sorted(ranks)]
+        assert all(a >= b - 1e-12 for a, b in zip(values, values[1:])) and len(values) <= 20
