@@ -9,7 +9,9 @@ the tokens concatenate back to the cleaned text.
 
 Fine segmentation lists every dictionary word at every position (overlaps included) with a
 small per-row scan in an Arrow-batched pandas function. Both need the dictionary on every
-executor, so it is collected once per job after a size check.
+executor, so it is collected once per job after a size check. Dictionaries too large for one
+pattern travel as a broadcast variable instead, and longest match then uses the same kind of
+per-row scan.
 """
 
 from __future__ import annotations
