@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from textlode.plans import corpus, films, grants, mining, news, samples, search
@@ -16,7 +17,9 @@ def _current_texts(spark, root):
     return {r["path"]: r["text"] for r in gf.current_ok(spark.read.parquet(os.path.join(root, "grant_files.parquet"))).collect()}
 
 
-def test_lines_and_needles(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_lines_and_needles(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     texts = _current_texts(spark, sf001)
     want = sorted((p, i + 1, line) for p, t in texts.items() for i, line in enumerate(re.split(r"\r?\n", t)))
     got = sorted(tuple(r) for r in grants.file_lines(spark, sf001).collect())
@@ -26,7 +29,9 @@ def test_lines_and_needles(spark, sf001):
         assert counts[needle] == sum(needle in line for _, _, line in want)
 
 
-def test_regex_extractions(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_regex_extractions(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     texts = _current_texts(spark, sf001)
     pattern = re.compile(r"联系电话：([0-9-]+)[ \t\n\x0b\f\r]+邮箱：([^ \t\n\x0b\f\r]+)", re.I)
     want = sorted((p, i, m.group(0), m.group(1), m.group(2)) for p, t in texts.items() for i, m in enumerate(pattern.finditer(t)))
@@ -48,7 +53,9 @@ def test_transcode_round_trip(spark, sf001, scratch):
         assert bytes(r["content"]).decode("utf-8") == src["page"]
 
 
-def test_hot_words_match_counter(spark, sf001, scratch):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_hot_words_match_counter(spark, data_root, name, scratch):
+    sf001 = os.path.join(data_root, name)
     ok = corpus.prepared_ok(spark, sf001)
     counter = collections.Counter(t for r in ok.select("tokens").collect() for t in r["tokens"])
     want = sorted(counter.items(), key=lambda kv: (-kv[1], [-ord(c) for c in kv[0]]))[:300]
