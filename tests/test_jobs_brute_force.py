@@ -63,7 +63,9 @@ def test_hot_words_match_counter(spark, data_root, name, scratch):
     assert got == want
 
 
-def test_search_matches_python(spark, sf001, scratch):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_search_matches_python(spark, data_root, name, scratch):
+    sf001 = os.path.join(data_root, name)
     docs = {r["path"]: (r["title_tokens"], r["tokens"]) for r in corpus.prepared_ok(spark, sf001).collect()}
     seg = corpus.segmenter_for(spark.read.parquet(os.path.join(sf001, "dict_entries.parquet")))
     reqs = spark.read.parquet(os.path.join(sf001, "search_requests.parquet")).select(
@@ -137,7 +139,9 @@ def test_cluster_documents_nearest_centre(spark, sf001, scratch):
         assert math.isclose(r["sq_distance"], min(dists), rel_tol=1e-6, abs_tol=1e-6)
 
 
-def test_length_quantiles_ranks(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_length_quantiles_ranks(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     lengths = collections.defaultdict(list)
     cur = gf.current_ok(spark.read.parquet(os.path.join(sf001, "grant_files.parquet"))).select("org_id", F.char_length("text").alias("n")).collect()
     for r in cur:
