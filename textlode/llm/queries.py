@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlode.llm import jaccard, mixing, quality, sharding, topk
+from textlode.llm import bpe, jaccard, mixing, quality, sharding, topk, urls, warc
 from textlode.session import table
 
+URL_RULES = [
+    urls.UrlRule("allow", "com", "/"),
+    urls.UrlRule("block", "example.com", "/en/"),
+    urls.UrlRule("allow", "www.example.com", "/en/"),
+    urls.UrlRule("block", "net", "/es/"),
+    urls.UrlRule("block", "net", "/fr/"),
+]
+
+
+def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file's content, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a 5:2:1 mix of its sources takes."""
@@ -35,3 +51,22 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of three-word shingles and the smallest id among its near copies."""
     return jaccard.jaccard_groups(table(spark, root, "documents"), words=3, percent=90)
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of tokens and digests of its ids and of the text they decode to."""
+    return bpe.token_digests(table(spark, root, "documents"), tokenizer_json())
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page as a WARC record, look each up in the index and read it back."""
+    pages = table(spark, root, "pages")
+    index = warc.write_archives(pages)
+    keys = pages.select(warc.capture_key(F.col("url"), F.col("page_id")).alias("key"))
+    records = warc.read_records(warc.locate(index, keys))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the host rules or by the trees trained on what they decide."""
+    return urls.judge_urls(table(spark, root, "pages"), URL_RULES)
