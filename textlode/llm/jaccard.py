@@ -330,3 +330,22 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each linked group, the one with the smallest `doc_id` stays.
+
+    All columns are kept. Documents without words or without a `doc_id` stay; of rows that share a
+    `doc_id`, one stays.
+    """
+    groups = stored(jaccard_groups(docs, words, percent), "jaccard-groups")
+    copies = groups.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("copy")).count().where("count > 1").select("copy")
+
+    def listed(ids: DataFrame) -> DataFrame:
+        return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+    repeated = listed(stored(repeated, "jaccard-repeated"))
+    firsts = docs.join(listed(stored(copies, "jaccard-copies")), F.col("doc_id") == F.col("copy"), "left_anti")
+    single = firsts.join(repeated, F.col("doc_id") == F.col("copy"), "left_anti")
+    return single.unionByName(firsts.join(repeated, F.col("doc_id") == F.col("copy"), "left_semi").dropDuplicates(["doc_id"]))

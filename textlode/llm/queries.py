@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlode.llm import bpe, jaccard, mixing, quality, sharding, topk, urls, warc
+from textlode.llm import bpe, jaccard, mixing, pii, quality, sharding, topk, toxicity, urls, warc
 from textlode.session import table
 
 URL_RULES = [
@@ -70,3 +70,15 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by the host rules or by the trees trained on what they decide."""
     return urls.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's mail and IP addresses, card and phone numbers."""
+    docs = table(spark, root, "documents")
+    return pii.find_spans(docs, pii.train(docs))
+
+
+def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's expected severity and whether it is toxic."""
+    docs = table(spark, root, "documents")
+    return toxicity.judge(docs, toxicity.train(docs, table(spark, root, "labels")))
