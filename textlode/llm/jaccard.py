@@ -314,7 +314,8 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     near = stored(link_cells(filed, "a", percent, verify=False).distinct(), "jaccard-near")
     parts = connected_components(near).select(F.col("node").alias("a"), F.col("component").alias("part"))
 
-    reps = sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("rep"))
+    # Stored apart from the joins below, so that these can split a set that very many documents share.
+    reps = stored(sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("rep")), "jaccard-reps")
     wanted = stored(reps.join(parts, "a").where("rep is not null").select("rep", "part").distinct(), "jaccard-wanted")
     full = in_cells(rebuilt_sets(docs, wanted, words), "part", "rep")
     links = stored(link_cells(full, "rep", percent, verify=True).where("src <> dst").distinct(), "jaccard-links")
@@ -324,7 +325,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     repeated = ids.where("doc_id <> rep").join(ids.groupBy("doc_id").count().where("count > 1").select("doc_id"), "doc_id")
     tied = links.unionByName(repeated.select(F.col("doc_id").alias("src"), F.col("rep").alias("dst")).distinct())
     components = connected_components(tied).select(F.col("node").alias("rep"), "component")
-    named = reps.join(components, "rep", "left").select("a", "b", F.coalesce("component", "rep").alias("component"))
+    named = stored(reps.join(components, "rep", "left").select("a", "b", F.coalesce("component", "rep").alias("component")), "jaccard-named")
     return sets.join(named, ["a", "b"], "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),

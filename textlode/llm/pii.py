@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlode.llm.tables import sampled
 from textlode.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 TAGS = ("", *KINDS)
-#: Documents with a digit or at sign that the random field is trained on, at most.
-TRAINING_ROWS = 3000
+#: Documents sampled to train the random field; those without a digit or at sign teach it nothing.
+TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -228,7 +229,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> TagModel:
             columns = [pa.array(features, pa.list_(pa.int32())), pa.array(tags, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["features", "tags"])
 
-    sample = docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000)).limit(rows)
+    sample = sampled(docs.select("text"), rows).where(F.col("text").rlike("[0-9@]"))
     found = sample.mapInArrow(run, "features array<int>, tags array<int>").toPandas()
     tags = [np.asarray(t, dtype=np.int64) for t in found.tags]
     return fit([np.asarray(f, dtype=np.int64).reshape(len(t), -1) for f, t in zip(found.features, tags, strict=True)], tags)

@@ -27,3 +27,8 @@ def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null. One linear pass, no array of words."""
     marks = F.regexp_replace(F.ltrim(text, F.lit(SPACES)), r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "x")
     return F.coalesce(F.length(marks), F.lit(0)).cast("long")
+
+
+def sampled(df: DataFrame, rows: int, seed: int = 11) -> DataFrame:
+    """About `rows` rows of `df`, or all if it has fewer; taken where they lie, without a shuffle."""
+    return df.sample(min(1.0, rows / max(df.count(), 1)), seed=seed)
