@@ -26,6 +26,13 @@ def test_svd_and_pca_fixture(spark):
     assert proj == [0.0, 0.0, 0.0]
 
 
+def test_svd_drops_what_only_rounding_leaves(spark):
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(60, 2)) @ rng.normal(size=(2, 5))
+    sing, _ = models.svd(_rows(spark, data), 5, 3)
+    assert np.allclose(sing, np.linalg.svd(data)[1][:2])
+
+
 def test_regressions_match_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 8))

@@ -1,6 +1,7 @@
 """Dictionary segmentation against a plain-Python longest-match model."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -50,15 +51,13 @@ def test_ascii_runs_kept_whole(spark):
     assert df.select(seg.segment(F.col("t")).alias("a")).first()["a"] == ["ab", "cdx9_z"]
 
 
-def test_broadcast_scanner_matches_pattern(spark):
+def test_scan_equals_longest_first_alternation(spark):
     rng = random.Random(5)
     alphabet = "甲乙丙丁戊己"
     words = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(25)})
     # Made-up random texts, some with ASCII runs.
     texts = ["".join(rng.choice(alphabet + "ab1_") for _ in range(rng.randint(0, 40))) for _ in range(40)]
-    by_pattern = Segmenter(words, words[:2])
-    by_scan = Segmenter(words, words[:2], pattern_terms=0)
-    assert not by_scan.use_pattern
+    pattern = re.compile("|".join([*sorted(words, key=len, reverse=True), "[a-z0-9_]+", "."]))
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    rows = df.select(by_pattern.cut(F.col("t")).alias("a"), by_scan.cut(F.col("t")).alias("b")).collect()
-    assert all(r["a"] == r["b"] for r in rows)
+    got = df.select("t", Segmenter(words, []).cut(F.col("t")).alias("a")).collect()
+    assert all(r["a"] == pattern.findall(r["t"]) for r in got)

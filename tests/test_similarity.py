@@ -147,3 +147,12 @@ def test_document_topk_matches_brute_force(spark):
     got_rows = sorted((r["path"], r["rank"], r["other_path"], r["cosine"]) for r in got)
     assert [g[:3] for g in got_rows] == [x[:3] for x in want]
     assert all(math.isclose(g[3], x[3], rel_tol=1e-9) for g, x in zip(got_rows, want))
+
+
+def test_links_connect_the_families_of_all_pairs(spark):
+    rows = [(f"p{i:02d}", *limbs) for i, limbs in enumerate([(1, 2, 3, 4)] * 10 + [(1, 2, 3, 5)] * 3 + [(-1, -2, 77, 0)] * 2 + [(9, 99, 999, 9999)])]
+    fp = spark.createDataFrame(rows, "path string, l0 int, l1 int, l2 int, l3 int")
+    links = simhash.near_duplicate_links(fp)
+    assert links.count() == 9 + 2 + 1 + 1
+    families = lambda pairs: sorted(tuple(r) for r in simhash.near_duplicate_groups(pairs).collect())
+    assert families(links) == families(simhash.near_duplicate_pairs(fp))

@@ -16,6 +16,8 @@ from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, NaiveB
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.mllib.linalg import Vectors
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,12 +215,14 @@ def _signed(vectors: np.ndarray) -> np.ndarray:
 
 
 def svd(rows: DataFrame, width: int, k: int = 3, rcond: float = 1e-9):
-    """Top-k singular values and right vectors of the row matrix, from its Gram matrix."""
-    m = moments(rows, width, label=None)
-    vals, vecs = np.linalg.eigh(m["gram"])
-    order = np.argsort(vals)[::-1]
-    sing = np.sqrt(np.clip(vals[order], 0.0, None))
-    vecs = vecs[:, order]
+    """Top-k singular values and right vectors of the row matrix.
+
+    They are those of the small R of its QR decomposition, which resolves values that the Gram
+    matrix would lose to rounding.
+    """
+    matrix = RowMatrix(rows.select("features").rdd.map(lambda row: Vectors.dense(row[0])))
+    _, sing, right = np.linalg.svd(matrix.tallSkinnyQR(computeQ=False).R.toArray())
+    vecs = right.T
     keep = [i for i in range(min(k, width)) if sing[0] > 0 and sing[i] >= rcond * sing[0]]
     return sing[keep], _signed(vecs[:, keep])
 

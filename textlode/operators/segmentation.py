@@ -1,17 +1,12 @@
-"""Dictionary segmentation of cleaned Chinese text, as JVM-side expressions.
-
-Longest-match segmentation is one `regexp_extract_all` whose pattern is the dictionary laid
-out as a trie: at every node the continuation is a greedy optional group, so Java's
-backtracking engine returns the longest dictionary word starting at each position in time
-proportional to its length, not to the dictionary size. When no word starts at a position,
-a run of ASCII word characters or else one character is taken. The scan is contiguous, so
-the tokens concatenate back to the cleaned text.
-
-Fine segmentation lists every dictionary word at every position (overlaps included) with a
-small per-row scan in an Arrow-batched pandas function. Both need the dictionary on every
-executor, so it is collected once per job after a size check. Dictionaries too large for one
-pattern travel as a broadcast variable instead, and longest match then uses the same kind of
-per-row scan.
+"""Dictionary segmentation of cleaned Chinese text.
+
+Longest-match segmentation takes the longest dictionary word at each position; where none
+starts, a run of ASCII word characters or else one character. The tokens concatenate back to the
+cleaned text. Fine segmentation lists every dictionary word at every position, overlaps included.
+
+Both scan each text in an Arrow-batched pandas function. A position costs one set lookup for each
+word length, however many words the dictionary has. The word set is collected once per job, after
+a size check, and travels once per executor as a broadcast variable.
 """
 
 from __future__ import annotations
@@ -30,44 +25,10 @@ from textlode.session import collect_bounded
 # Ship this module's scan function by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Dictionaries up to this size travel inside the plan as one trie-shaped pattern; larger ones
-# travel once per executor as a broadcast variable and are scanned by a pandas function.
-PATTERN_TERMS = 200_000
-# Upper bound on dictionary and stop-list entries collected for either way.
+# Upper bound on the dictionary and stop-list entries collected.
 MAX_DICTIONARY_TERMS = 20_000_000
 
 
-def _escape(ch: str) -> str:
-    if ("a" <= ch <= "z") or ("A" <= ch <= "Z") or ("0" <= ch <= "9") or ("一" <= ch <= "龥"):
-        return ch
-    return "\\x{%x}" % ord(ch)
-
-
-def trie_pattern(terms: list[str]) -> str | None:
-    """A Java regex matching the longest of `terms` at a position (None for no terms)."""
-    root: dict = {}
-    for term in terms:
-        node = root
-        for ch in term:
-            node = node.setdefault(ch, {})
-        node[""] = True
-
-    def build(node: dict) -> str:
-        alternatives = []
-        for ch in sorted(k for k in node if k):
-            child = node[ch]
-            has_children = any(k for k in child)
-            if not has_children:
-                alternatives.append(_escape(ch))
-            else:
-                tail = "(?:" + build(child) + ")"
-                alternatives.append(_escape(ch) + tail + ("?" if child.get("") else ""))
-        return "|".join(alternatives)
-
-    body = build(root)
-    return body or None
-
-
 class Segmenter:
     """Segments cleaned text against a dictionary and removes stop words.
 
@@ -75,18 +36,11 @@ class Segmenter:
     number of DataFrames without re-reading the word lists.
     """
 
-    def __init__(self, terms: list[str], stop_words: list[str], pattern_terms: int = PATTERN_TERMS):
+    def __init__(self, terms: list[str], stop_words: list[str]):
         self.terms = sorted(set(t for t in terms if t))
         self.stop_words = sorted(set(t for t in stop_words if t))
         self.lengths = sorted({len(t) for t in self.terms}, reverse=True)
-        self.use_pattern = len(self.terms) <= pattern_terms
         self._shared = None
-        if self.use_pattern:
-            trie = trie_pattern(self.terms)
-            fallback = "[A-Za-z0-9_]+|."
-            self.pattern = "(?s)" + (f"(?:{trie})|{fallback}" if trie else fallback)
-        else:
-            self.pattern = None
 
     def _broadcast(self):
         """The word set and lengths as a broadcast variable, created once per segmenter."""
@@ -120,8 +74,6 @@ class Segmenter:
     # -- longest match --------------------------------------------------------------------
     def cut_all(self, cleaned: Column) -> Column:
         """Longest-match tokens of already cleaned text, stop words still in."""
-        if self.use_pattern:
-            return F.regexp_extract_all(cleaned, F.lit(self.pattern), 0)
         shared = self._broadcast()
 
         @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -192,4 +144,4 @@ def all_occurrences(text: str, words: frozenset, lengths: tuple) -> list[str]:
     return out
 
 
-__all__ = ["Segmenter", "trie_pattern", "all_occurrences", "longest_matches", "CHINESE"]
+__all__ = ["Segmenter", "all_occurrences", "longest_matches", "CHINESE"]

@@ -14,7 +14,7 @@ zero: contiguous bands would put most documents under one key.
 from __future__ import annotations
 
 import sys
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -186,7 +186,22 @@ def near_duplicate_pairs(fp: DataFrame, max_distance: int = 3, key: str = "path"
     ).where(F.col("path_a") != F.col("path_b"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def near_duplicate_links(fp: DataFrame, max_distance: int = 3, key: str = "path") -> DataFrame:
+    """`(path_a, path_b)`: links that connect the same families as `near_duplicate_pairs`, without all pairs.
+
+    Documents with equal fingerprints are each linked to the first of them, and close fingerprints
+    by their first documents, so n equal documents need n - 1 links.
+    """
+    keyed = fp.select(F.col(key).alias("path_b"), F.struct(*LIMBS).alias("f"))
+    firsts = keyed.groupBy("f").agg(F.min("path_b").alias("path_a"))
+    same = keyed.join(firsts, "f").where(F.col("path_a") != F.col("path_b")).select("path_a", "path_b")
+    left = firsts.select(F.col("f").alias("fa"), "path_a")
+    right = firsts.select(F.col("f").alias("fb"), F.col("path_a").alias("path_b"))
+    close = close_fingerprint_pairs(fp, max_distance).join(left, "fa").join(right, "fb").select("path_a", "path_b")
+    return same.unionByName(close)
+
+
+def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """`(node, component)`: smallest node of each connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
@@ -214,7 +229,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         return undirected(spokes.unionByName(hub))
 
     current = undirected(edges).checkpoint()
-    for round_no in range(max_rounds):
+    for round_no in count():
         nxt = small_star(large_star(current))
         nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlode.session import ensure_checkpoint_dir
 from textlode.functions.hashing import term_bucket
 
 
@@ -33,10 +34,13 @@ def idf(n_docs, df):
 def tfidf_weights(docs: DataFrame, key: str = "path", tokens: str = "tokens") -> DataFrame:
     """`(key, term, tf, df, weight)` with weight = tf * ln((N + 1) / (df + 1)), unnormalised.
 
-    N counts every input row, including documents without tokens.
+    N counts every input row, including documents without tokens. Both sides of the join by
+    term are checkpointed: only a join apart from the grouping lets adaptive execution split a
+    term that most documents hold.
     """
-    tf = term_counts(docs, key, tokens)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    tf = term_counts(docs, key, tokens).checkpoint()
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     return (
         tf.join(df, "term")

@@ -91,8 +91,7 @@ def near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the near-duplicate pairs."""
-    pairs = simhash.near_duplicate_pairs(_fingerprints(spark, root), NEAR_DISTANCE)
-    return simhash.near_duplicate_groups(pairs)
+    return simhash.near_duplicate_groups(simhash.near_duplicate_links(_fingerprints(spark, root), NEAR_DISTANCE))
 
 
 def org_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +101,7 @@ def org_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     prepared = prepared_ok(spark, root)
     ok_paths = prepared.select("path").withColumn("ok", F.lit(1))
     fps = simhash.fingerprints(prepared.select("path", "tokens")).checkpoint()
-    groups = simhash.near_duplicate_groups(simhash.near_duplicate_pairs(fps, NEAR_DISTANCE))
+    groups = simhash.near_duplicate_groups(simhash.near_duplicate_links(fps, NEAR_DISTANCE))
     member = groups.join(current.select("path", "org_id"), "path")
     orgs_per_group = member.groupBy("group_id").agg(F.count_distinct("org_id").alias("n_orgs"))
     flagged = member.join(orgs_per_group, "group_id").select(

@@ -91,11 +91,11 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Save the Naive Bayes model, load it back, and predict the test rows with the loaded copy."""
+    """Save the Naive Bayes model, load it in a new session, and predict the test rows with the loaded copy."""
     folder = output_dir(spark, "save_load_model", out_dir)
     model, test = _bayes(spark, root)
     model.save(folder)
-    loaded = models.LabelledNaiveBayes.load(spark, folder)
+    loaded = models.LabelledNaiveBayes.load(spark.newSession(), folder)
     return loaded.predict(test).select("sample_id", "label", "prediction")
 
 
