@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlode.llm.tables import SPACES, stored
+from textlode.llm.tables import SPACES, sampled, stored
 
 #: Documents on which rules are timed; more only makes the order steadier.
 SAMPLE_ROWS = 2000
@@ -110,9 +110,9 @@ def standard_rules() -> list[Rule]:
     ]
 
 
-def order_rules(measured: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejected share per second, highest first, as found on a sample."""
-    sample = stored(measured.limit(sample_rows), "rule-sample")
+    sample = stored(text_measures(sampled(docs, sample_rows)), "rule-sample")
     rows = max(sample.count(), 1)
     worth = {}
     for rule in rules:
@@ -138,6 +138,6 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """
     measured = text_measures(docs)
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    ordered = order_rules(measured, rules or standard_rules())
+    ordered = order_rules(docs, rules or standard_rules())
     judged = measured.withColumn("base_failed", base).withColumn("failed_rule", F.when(~F.col("base_failed"), first_failed(ordered)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()).drop("text")
