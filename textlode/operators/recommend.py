@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -51,15 +52,13 @@ def random_split(valid: DataFrame, train_share: float = 0.6, seed: int = 11) ->
     return valid.withColumn("split", F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test")))
 
 
-# Ratings per ALS block: fewer, fuller blocks for small inputs, up to the cluster's parallelism.
+# Ratings per ALS block, so that blocks keep their size as the ratings grow.
 RATINGS_PER_BLOCK = 200_000
 
 
 def als_blocks(train: DataFrame) -> int:
-    """User and item block count for `train`: grows with its size, at most the default parallelism."""
-    n = train.count()
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    return int(max(1, min(parallelism, -(-n // RATINGS_PER_BLOCK))))
+    """User and item block count for `train`; grows with its size."""
+    return max(1, -(-train.count() // RATINGS_PER_BLOCK))
 
 
 def als_estimator(rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 7, blocks: int = 10) -> ALS:
@@ -156,23 +155,29 @@ def baseline_improvement(split: DataFrame, model_rmse: float | None) -> DataFram
     )
 
 
+def with_fetch_size(rated: DataFrame, k: int, n_films: int) -> DataFrame:
+    """`(user_id, fetch)`: k films plus the number the user rated, rounded up to a power of two."""
+    power = F.pow(F.lit(2.0), F.ceil(F.log2(F.count(F.lit(1)))))
+    return rated.groupBy("user_id").agg(F.least(F.lit(n_films), F.lit(k) + power.cast("int")).alias("fetch"))
+
+
 def recommend(model: ALSModel, valid: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
     """`(user_id, rank, film_id, title, prediction)`: each user's k best unrated catalogue films.
 
-    Spark's blocked `recommendForUserSubset` scores users against all films; fetching
-    k plus the largest number of films any user rated guarantees k unrated films survive
-    the anti-join, and that number can never exceed the (fixed-size) catalogue.
+    Spark's blocked `recommendForUserSubset` scores users against all films. A user needs k films
+    and as many more as they have rated, so users are asked for in groups of like activity: one
+    very active user doesn't lengthen the others' lists.
     """
-    users = valid.select("user_id").distinct()
     rated = valid.select("user_id", F.col("item_id").alias("film_id")).distinct()
-    most_rated = rated.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    n_films = catalogue.count()
-    fetch = int(min(n_films, k + most_rated))
-    if fetch <= 0:
+    users = with_fetch_size(rated, k, catalogue.count()).cache()
+    # Sizes double from group to group, so there are few.
+    sizes = sorted(r["fetch"] for r in users.select("fetch").distinct().collect() if r["fetch"] > 0)
+    if not sizes:
         return catalogue.sparkSession.createDataFrame(
             [], "user_id bigint, rank int, film_id bigint, title string, prediction double"
         )
-    recs = model.recommendForUserSubset(users, fetch)
+    groups = [model.recommendForUserSubset(users.where(F.col("fetch") == n).select("user_id"), n) for n in sizes]
+    recs = reduce(DataFrame.unionByName, groups)
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         F.col("user_id").cast("long").alias("user_id"),
         F.col("r.item_id").cast("long").alias("film_id"),

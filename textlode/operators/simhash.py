@@ -254,9 +254,10 @@ __all__ = ["fingerprints", "fingerprint_hex", "near_duplicate_pairs", "near_dupl
 
 
 def close_key_pairs(fps: DataFrame, max_distance: int = 3) -> DataFrame:
-    """`(a, b, a_new, b_new, distance)`: rows of `(key, l0..l3, is_new)` within `max_distance` bits.
+    """`(a, b, distance)`: rows of `(key, l0..l3, is_new)` within `max_distance` bits, `a` being new.
 
-    Each unordered pair of distinct keys appears once (a < b), found through the banded keys.
+    New rows meet new and old ones through the banded keys; old rows aren't compared again. Each
+    pair of keys appears once, with its smallest distance.
     """
     keys = band_keys(max_distance)
     key_structs = F.array(
@@ -268,16 +269,9 @@ def close_key_pairs(fps: DataFrame, max_distance: int = 3) -> DataFrame:
     keyed = fps.select("key", "is_new", *LIMBS, F.explode(key_structs).alias("k")).select(
         "key", "is_new", *LIMBS, "k.kid", "k.k0", "k.k1", "k.k2", "k.k3"
     )
-    a = keyed.select(*[F.col(c).alias("a_" + c) for c in keyed.columns])
+    a = keyed.where("is_new").select(*[F.col(c).alias("a_" + c) for c in keyed.columns])
     b = keyed.select(*[F.col(c).alias("b_" + c) for c in keyed.columns])
     cond = [F.col("a_kid") == F.col("b_kid")] + [F.col(f"a_k{j}") == F.col(f"b_k{j}") for j in range(4)]
-    cand = a.join(b, cond).where(F.col("a_key") < F.col("b_key"))
-    cols = ["a_key", "b_key", "a_is_new", "b_is_new"] + ["a_" + l for l in LIMBS] + ["b_" + l for l in LIMBS]
-    pairs = cand.select(*cols).dropDuplicates(["a_key", "b_key"])
-    return pairs.select(
-        F.col("a_key").alias("a"),
-        F.col("b_key").alias("b"),
-        F.col("a_is_new").alias("a_new"),
-        F.col("b_is_new").alias("b_new"),
-        hamming().alias("distance"),
-    ).where(F.col("distance") <= max_distance)
+    once = (F.col("a_key") < F.col("b_key")) | (~F.col("b_is_new") & (F.col("a_key") != F.col("b_key")))
+    near = a.join(b, cond).where(once).withColumn("distance", hamming()).where(F.col("distance") <= max_distance)
+    return near.groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b")).agg(F.min("distance").alias("distance"))

@@ -8,8 +8,6 @@ Spark turns into a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,35 +125,13 @@ def top_terms(freqs: DataFrame, k: int = 10, key: str = "path") -> DataFrame:
     return ranked.select(key, F.col("rank").cast("int"), "term", "count")
 
 
-def approx_hot_words(
-    docs: DataFrame, k: int = 300, epsilon: float = 0.001, depth: int = 8, seed: int = 17, tokens: str = "tokens"
-) -> DataFrame:
-    """Hot words from a count-min sketch: a bounded `depth x width` table of bucket counts.
+def approx_hot_words(docs: DataFrame, k: int = 300, counters: int = 12_000, tokens: str = "tokens") -> DataFrame:
+    """`(rank, term, count)`: hot words from one frequent-items sketch, merged from those of all tasks.
 
-    The sketch is an aggregate with at most depth * ceil(10 / epsilon) groups, so its
-    shuffle and its broadcast are bounded whatever the corpus size. Each term's estimate is
-    the minimum of its cells, which never undercounts; with width 10 / epsilon a cell
-    overcounts by more than epsilon * T with probability at most 0.1, so all `depth` cells
-    do so with probability 0.1 ** depth.
+    The sketch keeps at most `counters` terms, whatever the size of the vocabulary. It never
+    undercounts a term, and overcounts by at most about 3.5 / `counters` of all tokens.
     """
-    width = int(math.ceil(10.0 / epsilon))
-    rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    occurrences = docs.select(F.explode(tokens).alias("term"))
-
-    def cell(term):
-        return F.pmod(F.xxhash64(term, F.lit(seed), F.col("row")), F.lit(width))
-
-    sketch = (
-        occurrences.select("term", F.explode(rows).alias("row"))
-        .groupBy("row", cell(F.col("term")).alias("cell"))
-        .agg(F.count(F.lit(1)).alias("cell_count"))
-    )
-    vocabulary = occurrences.distinct().select("term", F.explode(rows).alias("row"))
-    probes = vocabulary.select("term", "row", cell(F.col("term")).alias("cell"))
-    # The sketch holds at most depth * width rows, a bound fixed by epsilon, not by the data.
-    estimates = probes.join(F.broadcast(sketch), ["row", "cell"]).groupBy("term").agg(
-        F.min("cell_count").alias("count")
-    )
+    top = docs.select(F.explode(tokens).alias("term")).agg(F.expr(f"approx_top_k(term, {int(k)}, {int(counters)})").alias("top"))
+    rows = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("term"), F.col("t.count").alias("count"))
     order = [F.desc("count"), F.desc("term")]
-    top = estimates.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "count")
+    return rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "count")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textlode.functions.text import trim_text as trim_col
 from textlode.operators import lexicon as lx
+from textlode.operators import guided
 from textlode.operators import senses as sn
 from textlode.plans.corpus import segmenter_for
 from textlode.session import table
@@ -138,15 +139,31 @@ def _all_senses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_similarity(spark: SparkSession, root: str) -> DataFrame:
-    """`(pair_id, word1, word2, score)`: best sense-pair similarity, composed senses for unknown words."""
+    """`(pair_id, word1, word2, score)`: best sense-pair similarity.
+
+    Senses of unknown words are composed in the light of the word they are compared with.
+    """
+    pairs, sememes = _trimmed_pairs(spark, root), _sememes(spark, root)
+    composed = guided.guided_senses(pairs, _concepts(spark, root), sememes).checkpoint()
+    return best_sense_scores(pairs, guided.guided_sense_pairs(pairs, _table(spark, root), composed), sememes)
+
+
+def guided_concepts(spark: SparkSession, root: str) -> DataFrame:
+    """`(pair_id, word, pos, define)`: the senses that each pair's unknown words take from the other word."""
     pairs = _trimmed_pairs(spark, root)
-    return word_pair_scores(pairs, _all_senses(spark, root), _sememes(spark, root))
+    composed = guided.guided_senses(pairs, _concepts(spark, root), _sememes(spark, root))
+    return pairs.join(composed, ["word1", "word2"]).select("pair_id", "word", "pos", "define")
 
 
 def word_pair_scores(pairs: DataFrame, senses: DataFrame, sememes: DataFrame) -> DataFrame:
     """Score `(pair_id, word1, word2)`: 1 for equal words, else the best sense-pair score, else 0."""
     distinct = pairs.select("word1", "word2").where(F.col("word1").isNotNull() & F.col("word2").isNotNull()).distinct()
-    sense_scores = sn.concept_similarity(sn.sense_pairs(distinct, senses, senses), sememes)
+    return best_sense_scores(pairs, sn.sense_pairs(distinct, senses, senses), sememes)
+
+
+def best_sense_scores(pairs: DataFrame, sense_pairs: DataFrame, sememes: DataFrame) -> DataFrame:
+    """Add `score` to `(word1, word2)` rows from the sense pairs of their words."""
+    sense_scores = sn.concept_similarity(sense_pairs, sememes)
     best = sense_scores.groupBy("word1", "word2").agg(F.max("score").alias("best"))
     return pairs.join(best, ["word1", "word2"], "left").select(
         *[c for c in pairs.columns],

@@ -11,6 +11,7 @@ from textlode.operators import models, stats
 from textlode.plans.reports import output_dir, report, write_and_read
 from textlode.session import table
 from textlode.sources import samples as sv
+from textlode.sources.files import read_named_vectors, write_named_vectors
 
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +38,20 @@ def libsvm_points(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return sv.read_libsvm(spark, path, 10)
 
 
+def named_points(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the named points as `name,f<TAB>f<TAB>f` text and read them back with their names.
+
+    A name with a line break can't be written as one line; such rows are left out and counted.
+    """
+    folder = output_dir(spark, "named_points", out_dir)
+    points = _ok(spark, root, "points").select("name", "features")
+    broken = F.coalesce(F.col("name").rlike("[\r\n]"), F.lit(False))
+    report(spark, folder, "left_out", {"rows": points.where(broken).count()})
+    path = os.path.join(folder, "points")
+    write_named_vectors(points.where(~broken), path)
+    return read_named_vectors(spark, path)
+
+
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per set and feature: count, mean, sample variance, min, max, non-zeros."""
     ok = sv.read_sample_vectors(_samples(spark, root)).where("status = 'ok'")

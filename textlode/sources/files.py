@@ -67,6 +67,21 @@ def read_vectors(spark: SparkSession, path: str, label_sep: str | None = ",", fe
     return text.select(label.alias("label"), F.transform(parts, lambda x: x.try_cast("double")).alias("features"))
 
 
+def read_named_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """`(name, features)` from `name,f<TAB>f<TAB>f` lines; the name ends at the last comma, an empty one is null."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    cut = F.char_length("value") - F.char_length(F.substring_index("value", ",", -1))
+    name = F.col("value").substr(F.lit(1), cut - 1)
+    numbers = F.filter(F.split(F.substring_index("value", ",", -1), "\t"), lambda x: x != "")
+    return text.select(F.when(name != "", name).alias("name"), F.transform(numbers, lambda x: x.cast("double")).alias("features"))
+
+
+def write_named_vectors(points: DataFrame, path: str) -> None:
+    """Write `(name, features)` as `name,f<TAB>f<TAB>f` lines; names must not hold line breaks."""
+    numbers = F.array_join(F.transform("features", lambda x: x.cast("string")), "\t")
+    points.select(F.concat(F.coalesce("name", F.lit("")), F.lit(","), numbers).alias("value")).write.text(path)
+
+
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in sep)
 
