@@ -207,7 +207,8 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFra
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
     into a star around its smallest node in O(log^2 n) rounds, whatever the component's
     diameter. Each round is a grouped minimum and a join; lineage is cut with reliable
-    checkpoints, and the loop stops when a round leaves the edge set unchanged.
+    checkpoints, and the loop stops when a round leaves the edge set unchanged. Edge sets are
+    compared by their size and two sums of hashes, which needs no shuffle.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -228,14 +229,19 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFra
         hub = m.select("src", F.col("m").alias("dst"))
         return undirected(spokes.unionByName(hub))
 
+    def digest(e: DataFrame) -> tuple:
+        sums = [F.sum(F.xxhash64("src", "dst", F.lit(salt)).cast("decimal(20,0)")) for salt in (1, 2)]
+        return tuple(e.agg(F.count(F.lit(1)), *sums).first())
+
     current = undirected(edges).checkpoint()
+    before = digest(current)
     for round_no in count():
         nxt = small_star(large_star(current))
         nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current, after = nxt, digest(nxt)
+        if after == before:
             break
+        before = after
     return current.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("component")
     )
