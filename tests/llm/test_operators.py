@@ -117,10 +117,10 @@ def test_jaccard_groups_equal_all_pairs(spark, odd_docs, no_docs, n, percent):
     rng = random.Random(5)
     texts = []
     for _ in range(12):  # families of edited copies, some linked only through others, with a passage in common
-        text = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([4, 30, 150, 400]))] + [f"shared{k}" for k in range(20)]
+        text = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([4, 30, 150, 400, 1300, 5000]))] + [f"shared{k}" for k in range(20)]
         for _ in range(12):
             texts.append(" ".join(text))
-            for _ in range(rng.randrange(4)):
+            for _ in range(rng.randrange(4 + len(text) // 45)):
                 text[rng.randrange(len(text))] = f"w{rng.randrange(5000)}"
     docs = odd_docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string"))
     got = jaccard.jaccard_groups(docs, n, percent).collect()

@@ -2,17 +2,20 @@
 
 A document's set holds its distinct word n-grams. Two sets link when 100 * |A and B| is at least
 `percent` * |A or B|. The result gives each document its set size and the smallest `doc_id` it is
-linked with. The work runs in four steps, none of which lists all pairs of a group:
-
-1. Tokens are hashed into groups. Sets of similar size use the same number of groups, one more
-   than the number of tokens by which linked sets can differ, so linked sets agree on at least one
-   whole group. Each set is filed under a hash of every group's tokens.
-2. Sets filed together are indexed by their counts of tokens in `GROUPS` groups, as points in a
+linked with. The work runs in five steps, none of which lists all pairs of a group:
+
+1. Large sets are cut into parts by token hash. If two sets link, at least one of their parts
+   reaches the same similarity, as not all parts can lie below the average. So parts are joined in
+   place of the sets, and texts of any length are told apart equally well.
+2. A part's tokens are hashed into groups. Parts of similar size use the same number of groups, one
+   more than the number of tokens by which linked parts can differ, so linked parts agree on at
+   least one whole group. Each part is filed under a hash of every group's tokens.
+3. Parts filed together are indexed by their counts of tokens in `GROUPS` groups, as points in a
    small R-tree. The sum of coordinate minima bounds the overlap of two boxes or points; pairs of
    boxes below the needed overlap are skipped whole. The surviving pairs connect candidates.
-3. The sets of connected candidates are built again and joined by the same tree; surviving pairs
+4. The sets of connected candidates are built again and joined by the same tree; surviving pairs
    are verified on the full sets, except those that verified links already connect.
-4. Connected components of the verified links give the result.
+5. Connected components of the verified links give the result.
 
 Files of equal keys are cut over tasks by range, and large candidate groups are joined in pairs of
 blocks, so one group that holds much of the data takes more tasks, not more memory.
@@ -38,8 +41,10 @@ from textlode.llm.tables import stored
 from textlode.llm.words import mix, slices, word_hashes
 from textlode.operators.simhash import connected_components
 
-#: Coordinates of a set's point in the R-tree.
-GROUPS = 64
+#: Coordinates of a point in the R-tree.
+GROUPS = 128
+#: Sets from this size on are cut, so that a part holds a quarter of this number of tokens or more.
+CUT_SIZE = 1024
 FANOUT = 16
 #: Largest number of sets that meet in one unit of work, from each of two blocks.
 BLOCK = 512
@@ -78,8 +83,21 @@ class SizeClasses:
         first, last = np.searchsorted(self.edges, [-(-size * self.percent // 100), size], "right") - 1
         return range(int(first), int(last) + 1)
 
-    def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """The keys under which a set is filed."""
+    def parts(self, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """`(label, tokens)` of a set's parts; parts of two sets can be compared if their labels are equal.
+
+        Each level has four times as many parts as the one before. A set is cut for its own level and
+        for those of smaller linked sets.
+        """
+        low, high = (_level(size) for size in (-(-len(tokens) * self.percent // 100), len(tokens)))
+        for level in range(low, high + 1):
+            part = (mix(tokens, 8) % np.uint64(4**level)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            for start, end in pairwise(_runs(part[order]).tolist()):
+                yield level << 32 | int(part[order[start]]), tokens[order[start:end]]
+
+    def keys(self, tokens: np.ndarray, label: int) -> np.ndarray:
+        """The keys under which a part is filed."""
         out = []
         spread = mix(tokens, 1)
         for c in self.of(len(tokens)):
@@ -91,10 +109,17 @@ class SizeClasses:
             if groups - filed.sum() > self.spare[c]:
                 filed[:] = True
             number = np.flatnonzero(filed).astype(np.uint64)
-            out.append(mix(sums[filed] + mix(number, 2 + c), 3))
+            out.append(mix(sums[filed] + mix(number, 2 + c) + np.uint64(label), 3))
         return np.concatenate(out)
 
 
+def _level(size: int) -> int:
+    level = 0
+    while size >= CUT_SIZE * 4**level:
+        level += 1
+    return level
+
+
 def text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     hashes, starts = word_hashes(pc.ascii_lower(texts))
@@ -112,8 +137,8 @@ def identity(tokens: np.ndarray) -> tuple[int, int]:
     return tuple(int(np.add.reduce(mix(tokens, salt)).astype(np.int64)) for salt in (5, 6)) if len(tokens) else (0, 0)
 
 
-def group_counts(tokens: np.ndarray) -> bytes:
-    return np.bincount((mix(tokens, 4) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+def group_counts(tokens: np.ndarray) -> np.ndarray:
+    return np.bincount((mix(tokens, 4) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
 
 
 class CountTree:
@@ -198,44 +223,49 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
 
 
 def file_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """`(doc_id, n, a, b, counts, keys)`: each document's set; the last two once for equal sets of a task."""
+    """`(doc_id, n, a, b, points)`: each document's set; the parts' points once for equal sets of a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, seen = SizeClasses(percent), set()
         for batch in batches:
-            for part in slices(batch):
+            for cut in slices(batch):
                 rows = []
-                for doc_id, tokens in zip(part.column("doc_id").to_pylist(), text_sets(part.column("text"), words), strict=True):
+                for doc_id, tokens in zip(cut.column("doc_id").to_pylist(), text_sets(cut.column("text"), words), strict=True):
                     a, b = identity(tokens)
-                    new = doc_id is not None and len(tokens) > 0 and (a, b) not in seen
-                    if new:
+                    points = None
+                    if doc_id is not None and len(tokens) > 0 and (a, b) not in seen:
                         seen.add((a, b))
-                    filed = (group_counts(tokens), classes.keys(tokens).view(np.int64)) if new else (None, None)
-                    rows.append((doc_id, len(tokens), a, b, *filed))
+                        points = [
+                            (label, group_counts(part).astype("<u4").tobytes(), classes.keys(part, label).view(np.int64))
+                            for label, part in classes.parts(tokens)
+                        ]
+                    rows.append((doc_id, len(tokens), a, b, points))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    names = ["doc_id", "n", "a", "b", "counts", "keys"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, a long, b long, counts binary, keys array<long>")
+    names = ["doc_id", "n", "a", "b", "points"]
+    point = pa.struct([("label", pa.int64()), ("counts", pa.binary()), ("keys", pa.list_(pa.int64()))])
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(point)]
+    schema = "doc_id long, n long, a long, b long, points array<struct<label: long, counts: binary, keys: array<long>>>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def shared_files(sets: DataFrame) -> DataFrame:
-    """`(file, a)`: the sets that are filed together, once for keys under which the same sets meet.
+def shared_files(points: DataFrame) -> DataFrame:
+    """`(file, point)`: the points that are filed together, once for keys under which the same ones meet.
 
-    Rows are cut by range of key and set, so that a key with very many sets takes several tasks. The
+    Rows are cut by range of key and point, so that a key with very many points takes several tasks. The
     first and last key of a task may go on in the next one; they keep the key as their name.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (rows := _joined(batches)) is None:
             return
-        key, a = (rows.column(c).to_numpy() for c in ("key", "a"))
-        order = np.lexsort((a, key))
-        one = order[_runs(key[order], a[order])[:-1]]
-        key, a = key[one], a[one]
+        key, point = (rows.column(c).to_numpy() for c in ("key", "point"))
+        order = np.lexsort((point, key))
+        one = order[_runs(key[order], point[order])[:-1]]
+        key, point = key[one], point[one]
         runs = _runs(key)
         starts, lengths = runs[:-1], np.diff(runs)
-        name = np.add.reduceat(mix(a.view(np.uint64), 7), starts).view(np.int64)
+        name = np.add.reduceat(mix(point.view(np.uint64), 7), starts).view(np.int64)
         _, first = np.unique(name, return_index=True)
         kept = np.zeros(len(starts), dtype=bool)
         kept[first] = True
@@ -243,10 +273,10 @@ def shared_files(sets: DataFrame) -> DataFrame:
         for edge in (0, -1):
             kept[edge], name[edge] = True, key[starts[edge]]
         member = np.repeat(kept, lengths)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, lengths)[member]), pa.array(a[member])], ["file", "a"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, lengths)[member]), pa.array(point[member])], ["file", "point"])
 
-    filed = sets.where("keys is not null").select(F.explode("keys").alias("key"), "a")
-    return filed.repartitionByRange("key", "a").mapInArrow(run, "file long, a long").distinct()
+    filed = points.select(F.explode("keys").alias("key"), "point")
+    return filed.repartitionByRange("key", "point").mapInArrow(run, "file long, point long").distinct()
 
 
 def in_cells(members: DataFrame, group: str, member: str) -> DataFrame:
@@ -271,20 +301,20 @@ def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFr
         if (table := _joined(batches)) is None:
             return
         cell, nodes = (table.column(c).to_numpy() for c in ("cell", node))
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
-        tokens = table.column("tokens").combine_chunks() if verify else None
+        data = table.column("tokens" if verify else "counts")
         order = np.argsort(cell, kind="stable")
         edges = []
         for start, end in pairwise(_runs(cell[order]).tolist()):
             own = order[start:end]
             if len(own) > 1:
-                sets = [np.frombuffer(tokens[int(k)].as_py(), dtype="<u8") for k in own] if verify else []
+                sets = [np.frombuffer(data[int(k)].as_py(), dtype="<u8" if verify else "<u4") for k in own]
+                counts = np.array([group_counts(t) for t in sets] if verify else sets, dtype=np.int64)
 
                 def linked(x: int, y: int, sets=sets) -> bool:
                     both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
                     return 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both)
 
-                edges += [(nodes[own[x]], nodes[own[y]]) for x, y in forest(counts[own], percent, linked if verify else None)]
+                edges += [(nodes[own[x]], nodes[own[y]]) for x, y in forest(counts, percent, linked if verify else None)]
         pairs = np.array(edges, dtype=np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
@@ -292,25 +322,25 @@ def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFr
 
 
 def rebuilt_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """`(rep, part, counts, tokens)`: the full sets of the wanted documents `(rep, part)`."""
+    """`(rep, part, tokens)`: the full sets of the wanted documents `(rep, part)`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cut in slices(batch):
-                sets = list(text_sets(cut.column("text"), words))
-                columns = [cut.column("rep"), cut.column("part"), [group_counts(t) for t in sets], [t.astype("<u8").tobytes() for t in sets]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, list) else c for c in columns], ["rep", "part", "counts", "tokens"])
+                sets = pa.array([t.astype("<u8").tobytes() for t in text_sets(cut.column("text"), words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([cut.column("rep"), cut.column("part"), sets], ["rep", "part", "tokens"])
 
     small = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     found = docs.select("doc_id", "text").join(small, F.col("doc_id") == F.col("rep")).select("rep", "part", "text")
-    return found.mapInArrow(run, "rep long, part long, counts binary, tokens binary")
+    return found.mapInArrow(run, "rep long, part long, tokens binary")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """`(doc_id, n_shingles, component_id)`, one row for each document."""
     sets = stored(file_sets(docs, words, percent), "jaccard-sets")
-    points = sets.where("counts is not null").select("a", "counts").dropDuplicates(["a"])
-    filed = in_cells(stored(shared_files(sets), "jaccard-files"), "file", "a").join(points, "a")
+    points = sets.select("a", F.explode("points").alias("p")).select("a", F.xxhash64("a", "p.label").alias("point"), "p.counts", "p.keys")
+    files = stored(shared_files(points), "jaccard-files")
+    filed = in_cells(files, "file", "point").join(points.select("point", "a", "counts").dropDuplicates(["point"]), "point")
     near = stored(link_cells(filed, "a", percent, verify=False).distinct(), "jaccard-near")
     parts = connected_components(near).select(F.col("node").alias("a"), F.col("component").alias("part"))
 
