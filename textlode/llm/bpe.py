@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bytes that the rolling hash sees, and the part of possible places where it cuts.
 WINDOW, CUT_ONE_IN = 16, 128
 #: Bytes of chunks whose ids a task remembers; when they are full, it starts again.
-REMEMBERED = 64 << 20
+REMEMBERED = 32 << 20
 BYTE_HASH = mix(np.arange(256, dtype=np.uint64)) >> np.uint64(16)
 
 

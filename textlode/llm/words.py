@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once, so that a batch of very long texts needs no more memory than others.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
