@@ -131,13 +131,13 @@ def _band_masks(n_bands: int) -> list[list[int]]:
     return masks
 
 
-def band_keys(max_distance: int, extra_bands: int = 5) -> list[list[int]]:
+def band_keys(max_distance: int, extra_bands: int = 3) -> list[list[int]]:
     """Limb masks of the band combinations that any pair within `max_distance` must share.
 
     With b = max_distance + extra_bands interleaved bands, at most max_distance bands can
-    differ, so a close pair agrees on some (b - max_distance)-band combination. Wider keys
-    (here 5 of 8 bands, 80 bits) make accidental collisions between unrelated documents rare
-    even when many high bits are constant.
+    differ, so a close pair agrees on some (b - max_distance)-band combination. By default these
+    are 3 of 6 bands: 20 copies of each fingerprint, under keys of 64 bits that unrelated
+    documents rarely share.
     """
     n_bands = max_distance + extra_bands
     masks = _band_masks(n_bands)
