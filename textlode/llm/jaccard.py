@@ -307,7 +307,7 @@ def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFr
         for start, end in pairwise(_runs(cell[order]).tolist()):
             own = order[start:end]
             if len(own) > 1:
-                sets = [np.frombuffer(data[int(k)].as_py(), dtype="<u8" if verify else "<u4") for k in own]
+                sets = [np.frombuffer(data[int(k)].as_buffer(), dtype="<u8" if verify else "<u4") for k in own]
                 counts = np.array([group_counts(t) for t in sets] if verify else sets, dtype=np.int64)
 
                 def linked(x: int, y: int, sets=sets) -> bool:
