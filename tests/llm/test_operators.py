@@ -195,6 +195,19 @@ def test_url_rules_and_model(spark):
     assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in urls.judge_urls(unseen, [], labelled).collect())
 
 
+def test_a_partly_blocked_domain_is_judged_by_its_urls(spark):
+    # Made-up addresses; below /x/ those of one domain are long, with many digits.
+    spam = lambda i: f"{'9' * 30}{i}?a=1&b=2"
+    pages = [f"http://h{i % 7}.test.com/{'x/' + spam(i) if i % 2 else 'y/page'}" for i in range(200)]
+    pages += [f"http://h{i % 7}.test.net/es/{spam(i) if i % 2 else 'page'}" for i in range(200)]
+    pages += [f"http://h{i % 7}.test.net/en/{spam(i) if i % 2 else 'page'}" for i in range(40)]
+    rules = [urls.UrlRule("allow", "com", "/"), urls.UrlRule("block", "test.com", "/x/"), urls.UrlRule("block", "net", "/es/")]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    open_pages = urls.judge_urls(table, rules).where("rule is null").collect()
+    assert len(open_pages) == 40
+    assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in open_pages)
+
+
 def test_personal_data_patterns(odd_docs, no_docs):
     # All numbers and addresses are made up.
     text = "Mail a.b@c.example.org, not a@b; ip 10.0.0.1 or 300.1.1.1; card 4111-1111 1111 1111, not 4111111111111112; +1 (555) 010-9999 x@y.z@w.v"

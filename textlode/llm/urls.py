@@ -104,14 +104,23 @@ def train(labelled: DataFrame, seed: int = 7):
     return trees.fit(featured.select("features", F.col("blocked").cast("double"), weight.alias("weight"))), suffixes
 
 
+def of_mixed_suffixes(labelled: DataFrame) -> DataFrame:
+    """The labelled URLs whose host suffix has labels of both kinds."""
+    suffix = host_suffix(F.col("host"))
+    mixed = labelled.groupBy(suffix.alias("suffix")).agg(F.min("blocked").alias("least"), F.max("blocked").alias("most")).where("least < most")
+    return labelled.join(stored(mixed.select("suffix"), "url-mixed-suffixes"), suffix == F.col("suffix"), "left_semi")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], labelled: DataFrame | None = None) -> DataFrame:
     """`(page_id, host, path, rule, verdict, blocked_probability)`, one row for each page.
 
-    Without a table of labelled URLs, those that the rules decide are the labels.
+    Without a table of labelled URLs, those that the rules decide are the labels. A rule speaks for
+    its own paths only, so a suffix whose rules all say the same teaches nothing about its other pages;
+    only suffixes with labels of both kinds are used then.
     """
     ruled = split_url(pages).withColumn("rule", longest_rule(rules, lambda r: r.name)).withColumn("ruled", longest_rule(rules, lambda r: r.verdict))
     if labelled is None:
-        labelled = ruled.where("ruled is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("int").alias("blocked"))
+        labelled = of_mixed_suffixes(ruled.where("ruled is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("int").alias("blocked")))
     model, suffixes = train(labelled)
     if model is None:
         scored = ruled.withColumn("blocked_probability", F.lit(0.0))
