@@ -208,6 +208,14 @@ def test_a_partly_blocked_domain_is_judged_by_its_urls(spark):
     assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in open_pages)
 
 
+def test_suffix_rates_count_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_ROWS", 10)
+    pages = spark.createDataFrame([(i, f"http://a.site{i % 30}.org/{i}") for i in range(90)], "page_id long, url string")
+    _, suffixes = urls.train(urls.split_url(pages).withColumn("blocked", (F.col("page_id") % 2).cast("int")))
+    blocked = lambda k: sum(i % 2 for i in range(k, 90, 30))
+    assert {r["suffix"]: r["suffix_rate"] for r in suffixes.collect()} == {f"site{k}.org": (blocked(k) + 1) / 5 for k in range(30)}
+
+
 def test_personal_data_patterns(odd_docs, no_docs):
     # All numbers and addresses are made up.
     text = "Mail a.b@c.example.org, not a@b; ip 10.0.0.1 or 300.1.1.1; card 4111-1111 1111 1111, not 4111111111111112; +1 (555) 010-9999 x@y.z@w.v"

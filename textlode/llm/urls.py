@@ -90,11 +90,12 @@ def with_features(split: DataFrame, suffixes: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, seed: int = 7):
     """`(model, suffixes)` from `(url, host, path, blocked)`; no model if one kind of label is missing.
 
+    The trees are fitted on TRAINING_ROWS at most; the suffixes' rates count all labelled URLs.
     A suffix's rate is smoothed towards one half, as if two more of its URLs had been labelled.
     """
     sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS), "url-labels")
     rate = (F.sum("blocked") + 1) / (F.count("*") + 2)
-    suffixes = stored(sample.groupBy(host_suffix(F.col("host")).alias("suffix")).agg(rate.alias("suffix_rate")), "url-suffixes")
+    suffixes = stored(labelled.groupBy(host_suffix(F.col("host")).alias("suffix")).agg(rate.alias("suffix_rate")), "url-suffixes")
     rows, blocked = sample.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
     if blocked in (0, rows):
         return None, suffixes
