@@ -236,6 +236,11 @@ def test_random_field_finds_what_patterns_miss(spark):
     damaged = "please call +1* (234) 567-8912 today or see page 12 of it"
     [(base, spans)] = pii.all_spans([damaged], model)
     assert not base and [damaged[s:e] for _, s, e in spans] == ["+1* (234) 567-8912"]
+    # Made-up numbers side by side, as in a list of contacts: an intact one doesn't hide its neighbours.
+    for listed in ("please call +1 (377) 555-0100 +1* (234) 567-8912 today", "please call +1* (234) 567-8912 +1 (377) 555-0100 today"):
+        [(base, spans)] = pii.all_spans([listed], model)
+        assert [listed[s:e] for _, s, e in base] == ["+1 (377) 555-0100"]
+        assert sorted(listed[s:e] for _, s, e in spans) == ["+1 (377) 555-0100", "+1* (234) 567-8912"]
     assert pii.redact(docs.limit(1), model).first()["text"].startswith("please call <phone> today or see page")
 
 

@@ -16,8 +16,10 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -235,26 +237,39 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> TagModel:
     return fit([np.asarray(f, dtype=np.int64).reshape(len(t), -1) for f, t in zip(found.features, tags, strict=True)], tags)
 
 
+def touched(words: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[bool]:
+    """Whether any span, given in order, touches each word."""
+    # The first span that ends after a word's start is also the earliest such span.
+    ends = list(accumulate((b for _, b in spans), max))
+    firsts = [bisect_right(ends, s) for s, _ in words]
+    return [i < len(spans) and spans[i][0] < e for i, (_, e) in zip(firsts, words, strict=True)]
+
+
 def all_spans(texts: list[str], model: TagModel) -> list[tuple[list, list]]:
     """`(pattern spans, all spans)` of each text; added spans never touch those of the patterns."""
     based = [pattern_spans(t) for t in texts]
-    owners, runs = [], []
+    owners, runs, covers = [], [], []
     for i, text in enumerate(texts):
+        spans = sorted((a, b) for _, a, b in based[i])
         for run in segments(text):
+            covered = touched(run, spans)
             # Words that the patterns cover need no second opinion.
-            if any(MARK.search(text, s, e) and not any(a < e and s < b for _, a, b in based[i]) for s, e in run):
+            if any(not c and MARK.search(text, s, e) for c, (s, e) in zip(covered, run, strict=True)):
                 owners.append(i)
                 runs.append(run)
+                covers.append(covered)
     added: list[list] = [[] for _ in texts]
     tagged = model.decode([word_features(texts[i], run) for i, run in zip(owners, runs, strict=True)])
-    for i, run, tags in zip(owners, runs, tagged, strict=True):
+    for i, run, covered, tags in zip(owners, runs, covers, tagged, strict=True):
+        # A covered word ends a span, so that its neighbours are still added.
+        tags = np.where(covered, 0, tags)
         at = 0
         while at < len(run):
             end = at + 1
             while end < len(run) and tags[end] == tags[at]:
                 end += 1
             start, stop = run[at][0], run[end - 1][1]
-            if tags[at] and MARK.search(texts[i], start, stop) and not any(a < stop and start < b for _, a, b in based[i]):
+            if tags[at] and MARK.search(texts[i], start, stop):
                 added[i].append((TAGS[tags[at]], start, stop))
             at = end
     order = lambda s: (KINDS.index(s[0]), s[1])
