@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlode.llm import bpe, jaccard, mixing, pii, quality, sharding, topk, toxicity, urls, warc
+from textlode.llm import alignment, bpe, decontaminate, jaccard, mixing, pii, quality, sharding, topk, toxicity, urls, warc
+from textlode.llm.tables import stored
 from textlode.session import table
 
 URL_RULES = [
@@ -25,6 +26,12 @@ def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
         return file.read()
 
 
+def piece_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """A piece vocabulary's content, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a 5:2:1 mix of its sources takes."""
     return mixing.mix_plan_by_document(table(spark, root, "documents")).drop("copies")
@@ -82,3 +89,19 @@ def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's expected severity and whether it is toxic."""
     docs = table(spark, root, "documents")
     return toxicity.judge(docs, toxicity.train(docs, table(spark, root, "labels")))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How each document's tokens under two vocabularies correspond, and how common its links are in the corpus."""
+    aligned = alignment.align_texts(table(spark, root, "documents"), tokenizer_json(), piece_model())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.score_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-texts"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and a digest of those items."""
+    found = decontaminate.find_passages(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    n_hit = decontaminate.covered_words()
+    items = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    return found.select(F.col("document.doc_id").cast("long").alias("doc_id"), "n_words", n_hit.alias("n_hit"), n_items, items, (n_hit > 0).alias("contaminated"))
