@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +32,19 @@ from textlode.llm.tables import stored
 from textlode.llm.words import slices
 from textlode.session import broadcast_if_small
 
-#: Words that a task remembers; beyond that, it starts again.
-REMEMBERED = 300_000
-#: A word ends before a space that more text follows.
-WORD_END = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+#: Words that a task remembers; beyond that, it starts again. Words aligned as one text.
+REMEMBERED, AT_ONCE = 150_000, 3_000
+#: A space behind white space or at the end belongs to the word before it.
+RUN = re.compile(r"\s(?: |\Z)")
+WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
+def split_words(text: str) -> list[str]:
+    """The text's words, each of which has a space before it that isn't part of the result."""
+    return WORD_END.split(text) if RUN.search(text) or text[0].isspace() else text.split(" ")
+
+
 def common_cuts(ends_a: list[int], ends_b: list[int]) -> np.ndarray:
     """How many tokens of each list lie before every end that both have, from `(0, 0)` on."""
     index_a = dict(zip(ends_a, range(1, len(ends_a) + 1), strict=True))
@@ -46,15 +53,16 @@ def common_cuts(ends_a: list[int], ends_b: list[int]) -> np.ndarray:
     return np.array([[0, *map(index_a.get, common)], [0, *map(index_b.get, common)]]).T
 
 
-def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> list[tuple[int, int]]:
-    """The numbers of all token pairs of a group whose bytes overlap."""
+@lru_cache(maxsize=100_000)
+def overlaps(ends_a: tuple[int, ...], ends_b: tuple[int, ...]) -> np.ndarray:
+    """The numbers of all token pairs of a group whose bytes overlap; ends count from the group's start."""
     a = b = 0
     found = []
     while a < len(ends_a):
         found.append((a, b))
         end = min(ends_a[a], ends_b[b])
         a, b = a + (ends_a[a] == end), b + (ends_b[b] == end)
-    return found
+    return np.array(found)
 
 
 def expand_links(cuts: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +73,11 @@ def expand_links(cuts: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tu
     # Where one side is a single token, it meets each token of the other side.
     nth = np.arange(starts[-1]) - np.repeat(starts[:-1], counts)
     links = np.repeat(cuts[:-1], counts, axis=0) + nth[:, None] * np.repeat(sizes > 1, counts, axis=0)
-    for i in np.flatnonzero(sizes.min(1) > 1):
-        (a, b), (next_a, next_b) = cuts[i], cuts[i + 1]
-        links[starts[i] : starts[i + 1]] = cuts[i] + overlaps(ends_a[a:next_a], ends_b[b:next_b])
+    mixed = np.flatnonzero(sizes.min(1) > 1)
+    for start, (a, b), (next_a, next_b) in zip(starts[mixed].tolist(), cuts[mixed].tolist(), cuts[mixed + 1].tolist(), strict=True):
+        before = ends_a[a - 1] if a else 0
+        found = overlaps(tuple((ends_a[a:next_a] - before).tolist()), tuple((ends_b[b:next_b] - before).tolist()))
+        links[start : start + len(found)] = (a, b) + found
     return links, starts
 
 
@@ -105,7 +115,7 @@ class Aligner:
 
     def align_words(self, words: list[str]) -> Words:
         """Align words, each with the space before it, as one text; a word that can't be given back has no tokens."""
-        text = "".join(words)
+        text = " ".join(["", *words])
         ids_a, ids_b = self.bytewise.encode_ordinary(text), self.pieces.encode(text[1:])
         if not b"".join(map(self.bytes_a.get, ids_a)) == b"".join(map(self.bytes_b.get, ids_b)) == text.encode():
             return joined([self.align_words([w]) for w in words]) if len(words) > 1 else Words(np.zeros((1, 4), dtype="<i8"), [""], NO_WORDS.links)
@@ -114,7 +124,7 @@ class Aligner:
         cuts = common_cuts(ends_a.tolist(), ends_b.tolist())
         links, starts = expand_links(cuts, ends_a, ends_b)
         # The groups before each word's end.
-        groups = np.concatenate([[0], np.searchsorted(ends_a[cuts[1:, 0] - 1], np.cumsum([len(w.encode()) for w in words])) + 1])
+        groups = np.concatenate([[0], np.searchsorted(ends_a[cuts[1:, 0] - 1], np.cumsum([len(w.encode()) + 1 for w in words])) + 1])
         sizes = np.diff(np.column_stack([cuts[groups], groups, starts[groups]]), axis=0)
         return Words(sizes, self._write(ids_a, ids_b, cuts, groups), ids_a[links[:, 0]] << 32 | ids_b[links[:, 1]])
 
@@ -135,19 +145,20 @@ class Aligner:
     def align(self, texts: list[str | None]) -> list[np.ndarray | list]:
         """Of each text: numbers of A tokens, B tokens, groups and links, its groups, where its links start, and
         then the distinct links of all texts in order and how often they occur."""
-        split = [WORD_END.split(f" {t}") if t else [] for t in texts]
+        split = [split_words(t) if t else [] for t in texts]
         if len(self.rows) > REMEMBERED:
             self.rows, self.words = {}, NO_WORDS
         new = set().union(*split) - self.rows.keys()
         # White space at the end, or the character that stands for a space in pieces, would run on into the next word.
-        alone = [w for w in new if w[-1].isspace() or "▁" in w]
+        alone = [w for w in new if w[-1:].isspace() or "▁" in w]
         together = list(new.difference(alone))
         self.rows |= zip(together + alone, range(len(self.rows), len(self.rows) + len(new)), strict=True)
-        self.words = words = joined([self.words, *([self.align_words(together)] if together else []), *(self.align_words([w]) for w in alone)])
-        codes = [np.array(list(map(self.rows.get, t)), dtype=np.int64) for t in split]
+        parts = [*(list(part) for part in batched(together, AT_ONCE)), *([w] for w in alone)]
+        self.words = words = joined([self.words, *map(self.align_words, parts)])
+        codes = [np.fromiter(map(self.rows.get, t), dtype=np.int64, count=len(t)) for t in split]
         codes = [c if words.sizes[c, 0].all() else c[:0] for c in codes]
         sizes = np.array([words.sizes[c].sum(0) for c in codes])
-        groups = [";".join([words.groups[i] for i in c.tolist()]) for c in codes]
+        groups = [";".join(map(words.groups.__getitem__, c.tolist())) for c in codes]
 
         every = np.concatenate(codes)
         counts = words.sizes[every, 3]
