@@ -75,5 +75,5 @@ def test_link_scores_count_documents(spark, odd_docs, no_docs, aligner, monkeypa
         got = alignment.score_links(aligned).collect()
         assert len(got) == len(texts)
         assert Counter((r["n_best"], r["count_sum"]) for r in got if r["n_links"] < 50_000) == want
-    assert alignment.score_links(stored(alignment.align_texts(no_docs, tokenizer_json(), piece_model()), "none")).count() == 0
+    assert alignment.score_links(alignment.align_texts(no_docs, tokenizer_json(), piece_model())).count() == 0
     assert alignment.link_rates(aligned).where(F.col("n_docs") > len(texts)).count() == 0

@@ -200,15 +200,10 @@ def link_rates(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
-    """Add `n_best`, the links that are the best of their A id, and `count_sum`, the documents of all links.
-
-    `aligned` is read more than once, so it should be a stored table.
-    """
-    rates = broadcast_if_small(stored(link_rates(aligned), "link-rates"))
-    kept = [c for c in aligned.columns if c not in ("pairs", "times")]
-    numbered = aligned.withColumn("row", F.monotonically_increasing_id())
-    links = numbered.select("row", *kept, F.explode_outer(F.arrays_zip("pairs", "times")).alias("link"))
-    rated = links.select("row", *kept, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times")).join(rates, "pair", "left")
-    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("long")
-    sums = [total(F.when(F.col("best"), F.col("times"))).alias("n_best"), total(F.col("times") * F.col("n_docs")).alias("count_sum")]
-    return rated.groupBy("row").agg(*(F.first(c).alias(c) for c in kept), *sums).drop("row")
+    """Replace `pairs` and `times` by `n_best`, the links that are the best of their A id, and `count_sum`, the documents of all links."""
+    numbered = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
+    rates = broadcast_if_small(stored(link_rates(numbered), "link-rates"))
+    links = numbered.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
+    n_best = F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best")
+    scores = links.join(rates, "pair").groupBy("row").agg(n_best, F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"))
+    return numbered.drop("pairs", "times").join(scores, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlode.llm import alignment, bpe, decontaminate, jaccard, mixing, pii, quality, sharding, topk, toxicity, urls, warc
-from textlode.llm.tables import stored
 from textlode.session import table
 
 URL_RULES = [
@@ -95,7 +94,7 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     """How each document's tokens under two vocabularies correspond, and how common its links are in the corpus."""
     aligned = alignment.align_texts(table(spark, root, "documents"), tokenizer_json(), piece_model())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return alignment.score_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-texts"))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
 
 
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
