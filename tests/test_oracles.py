@@ -16,6 +16,7 @@ CASES = [
     (films.unrated_films, films.UNRATED_FILMS_SQL),
     (films.modulo_split, films.MODULO_SPLIT_SQL),
     (films.rank_films, films.RANK_FILMS_SQL),
+    (films.similar_films, films.SIMILAR_FILMS_SQL),
     (lexicon.read_dictionary, lexicon.READ_DICTIONARY_SQL),
     (lexicon.read_concepts, lexicon.READ_CONCEPTS_SQL),
     (lexicon.read_sememes, lexicon.READ_SEMEMES_SQL),

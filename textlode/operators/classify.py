@@ -109,5 +109,5 @@ class HashedNaiveBayes:
                 ),
             )
         )
-        best = scored.groupBy(key).agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b"))
+        best = scored.groupBy(key).agg(F.max(F.struct(F.round("score", 9), (-F.col("label")).alias("neg"))).alias("b"))
         return best.select(key, (-F.col("b.neg")).alias("prediction"))

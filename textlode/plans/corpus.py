@@ -28,6 +28,11 @@ def titled_sections(grant_files: DataFrame) -> DataFrame:
     return extract_titled_section(docs)
 
 
+def current_sections(grant_files: DataFrame) -> DataFrame:
+    """`(path, section)` of the current versions that are readable and have a background section."""
+    return titled_sections(grant_files).where(F.col("status") == "ok").select("path", "section")
+
+
 def prepare_corpus(grant_files: DataFrame, segmenter: Segmenter) -> DataFrame:
     """One row per path: current version, status, title and segmented title and section.
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from textlode.operators import recommend as rec
 from textlode.operators import tokens
+from textlode.operators.neighbours import similar_items
 from textlode.plans.reports import output_dir, report, write_and_read
 from textlode.session import ensure_checkpoint_dir, table
 from textlode.sources import ratings as rt
 
+SIMILAR_K = 10
+
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
     return rt.read_ratings_validated(table(spark, root, "ratings"), table(spark, root, "films"))
@@ -110,6 +113,15 @@ def rank_films(spark: SparkSession, root: str) -> DataFrame:
     return rec.rank_films(_public(spark, root), _catalogue(spark, root), 100)
 
 
+def similar_films(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each film's ten nearest by the cosine of their common raters' ratings; the neighbour table is written out."""
+    folder = output_dir(spark, "similar_films", out_dir)
+    near = similar_items(_public(spark, root), SIMILAR_K).withColumnsRenamed({"item_id": "film_id", "similar_item_id": "similar_film_id"})
+    titles = _catalogue(spark, root).select(F.col("film_id").alias("similar_film_id"), F.col("title").alias("similar_title"))
+    named = near.join(titles, "similar_film_id", "left")
+    return write_and_read(named.select("film_id", "rank", "similar_film_id", "similar_title", "n_common", "cosine"), folder, "neighbours")
+
+
 def regex_tokenize(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased word tokens of each film title."""
     films = table(spark, root, "films")
@@ -164,6 +176,21 @@ FROM s LEFT JOIN c USING (film_id)
 QUALIFY rank <= 100
 """
 
+SIMILAR_FILMS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}), c AS ({FILM_CATALOGUE_SQL}),
+r AS (SELECT user_id, item_id, rating FROM v WHERE NOT personal
+      QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) = 1),
+n AS (SELECT item_id, sqrt(sum(rating * rating)) AS norm FROM r GROUP BY 1),
+p AS (SELECT a.item_id AS film_id, b.item_id AS similar_film_id, count(*) AS n_common, sum(a.rating * b.rating) AS dot
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+s AS (SELECT film_id, similar_film_id, n_common, dot / (x.norm * y.norm) AS cosine
+      FROM p JOIN n x ON x.item_id = film_id JOIN n y ON y.item_id = similar_film_id)
+SELECT s.film_id, CAST(row_number() OVER (PARTITION BY s.film_id ORDER BY round(cosine, 9) DESC, similar_film_id) AS INTEGER) AS rank,
+       similar_film_id, c.title AS similar_title, n_common, cosine
+FROM s LEFT JOIN c ON c.film_id = similar_film_id
+QUALIFY rank <= 10
+"""
+
 REGEX_TOKENIZE_SQL = """
 SELECT film_id, list_filter(regexp_split_to_array(lower(title), '[^a-z0-9_]'), lambda x: x <> '') AS tokens
 FROM films

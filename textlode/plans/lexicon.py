@@ -9,7 +9,9 @@ from textlode.functions.text import trim_text as trim_col
 from textlode.operators import lexicon as lx
 from textlode.operators import guided
 from textlode.operators import senses as sn
+from textlode.operators import thesaurus
 from textlode.plans.corpus import segmenter_for
+from textlode.plans.reports import output_dir, write_and_read
 from textlode.session import table
 from textlode.sources.dictionary import read_dictionary as read_dictionary_table
 
@@ -171,6 +173,12 @@ def best_sense_scores(pairs: DataFrame, sense_pairs: DataFrame, sememes: DataFra
     )
 
 
+def related_words(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """For every word of the lexicon, the ten closest in meaning; the thesaurus is written out."""
+    folder = output_dir(spark, "related_words", out_dir)
+    return write_and_read(thesaurus.related_words(_table(spark, root), _sememes(spark, root)), folder, "thesaurus")
+
+
 def sentence_similarity_lexicon(spark: SparkSession, root: str) -> DataFrame:
     """Greedy word matching of sentence pairs with word scores from the lexicon."""
     seg = segmenter_for(table(spark, root, "dict_entries"))

@@ -10,10 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlode.operators import simhash, similarity, terms
-from textlode.plans.corpus import prepared_ok, segment_corpus_fine
+from textlode.operators import candidates, simhash, similarity, terms, topics
+from textlode.plans.corpus import current_sections, prepared_ok, segment_corpus_fine, segmenter_for
 from textlode.plans.reports import output_dir, report, write_and_read
-from textlode.session import table
+from textlode.session import ensure_checkpoint_dir, table
 from textlode.sources import grant_files as gf
 
 HOT_WORDS_K = 300
@@ -35,7 +35,7 @@ def hot_words(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
 
 
 def approx_hot_words(spark: SparkSession, root: str) -> DataFrame:
-    """Hot words estimated from a count-min sketch."""
+    """Hot words estimated from a frequent-items sketch."""
     return terms.approx_hot_words(prepared_ok(spark, root), HOT_WORDS_K)
 
 
@@ -124,6 +124,41 @@ def document_similarity_topk(spark: SparkSession, root: str, out_dir: str | None
     return write_and_read(similarity.document_similarity_topk(weights, NEIGHBOURS_K), folder, "neighbours")
 
 
+def dictionary_candidates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Recurring strings in the gaps between dictionary words, for the next word list; the list is written out."""
+    folder = output_dir(spark, "dictionary_candidates", out_dir)
+    seg = segmenter_for(table(spark, root, "dict_entries"))
+    sections = current_sections(table(spark, root, "grant_files"))
+    docs = sections.select("path", seg.cut_all(seg.clean(F.col("section"))).alias("tokens"))
+    letters = "".join(sorted({t for t in (*seg.terms, *seg.stop_words) if len(t) == 1}))
+    return write_and_read(candidates.dictionary_candidates(docs, letters), folder, "candidates")
+
+
+def keyword_links(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Keywords that occur together in applications, and how strongly they belong together; the links are written out."""
+    folder = output_dir(spark, "keyword_links", out_dir)
+    keywords = doc_keywords(spark, root).where("weight > 0").checkpoint()
+    return write_and_read(topics.keyword_links(keywords), folder, "links")
+
+
+def reused_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How much of each application's background section stood in earlier ones; the reused passages are written out."""
+    folder = output_dir(spark, "reused_text", out_dir)
+    files = table(spark, root, "grant_files")
+    ensure_checkpoint_dir(spark)
+    since = files.groupBy("path").agg(F.min("received_at").alias("since"))
+    sections = current_sections(files).join(since, "path").checkpoint()
+    found = topics.passages(sections).checkpoint()
+    reused = write_and_read(topics.reused_passages(found), folder, "passages")
+    return topics.reuse_report(sections, found, reused)
+
+
+def rising_words(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per quarter, the twenty words whose share of applications grew most; the lists are written out."""
+    folder = output_dir(spark, "rising_words", out_dir)
+    return write_and_read(topics.rising_words(prepared_ok(spark, root)), folder, "rising")
+
+
 def write_segmented_corpus(spark: SparkSession, root: str, out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Write `category,tokens` lines (category = third path segment) as text files."""
     folder = output_dir(spark, "write_segmented_corpus", out_dir)

@@ -9,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlode.functions.text import is_blank
 from textlode.operators import terms, tokens
 from textlode.operators.classify import HashedNaiveBayes
 from textlode.operators.models import accuracy_table
-from textlode.plans.reports import output_dir, report
+from textlode.plans.reports import output_dir, report, write_and_read
 from textlode.session import collect_bounded, table
 from textlode.sources import news
 from textlode.sources.dictionary import read_dictionary
@@ -108,6 +109,25 @@ def classify_news(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return stored
 
 
+def label_unlabelled_news(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Propose a class for every quarantined line, from a classifier trained on all valid ones.
+
+    The fitted model is saved and reloaded, and the proposals are written out. A line without text gets none.
+    """
+    folder = output_dir(spark, "label_unlabelled_news", out_dir)
+    lines = _parsed(spark, root).join(table(spark, root, "news_lines").select("line_id", "line"), "line_id")
+    train = tokens.tokenize_whitespace(lines.where("status = 'ok'").select("line_id", "label", "text"))
+    model_dir = os.path.join(folder, "model")
+    HashedNaiveBayes.fit(train, "line_id", NEWS_BUCKETS).save(model_dir)
+    # Without a comma, the whole line is text.
+    text = F.expr("substring(line, instr(line, ',') + 1)").alias("text")
+    unknown = lines.where("status <> 'ok'").select("line_id", text)
+    readable = tokens.tokenize_whitespace(unknown.where(~is_blank(F.col("text"))))
+    found = HashedNaiveBayes.load(spark, model_dir).predict(readable.select("line_id", "tokens"), "line_id")
+    named = unknown.select("line_id").join(found.withColumn("prediction", F.col("prediction").cast("int")), "line_id", "left")
+    return write_and_read(named.select("line_id", "prediction", news.class_name(F.col("prediction")).alias("label_name")), folder, "proposals")
+
+
 def word2vec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Skip-gram vectors of size 3 (min count 0); each line is the mean of its word vectors."""
     folder = output_dir(spark, "word2vec_documents", out_dir)
