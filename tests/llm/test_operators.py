@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -222,6 +223,13 @@ def test_personal_data_patterns(odd_docs, no_docs):
     got = [(k, text[s:e]) for k, s, e in pii.pattern_spans(text)]
     assert got == [("email", "a.b@c.example.org"), ("email", "x@y.z"), ("ip", "10.0.0.1"), ("card", "4111-1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
     assert len(pii.pattern_spans("7" * 200_000 + "@" * 1000)) == 0
+    started = time.process_time()
+    assert pii.pattern_spans("7" * 1_000_000) == [] and time.process_time() - started < 2
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(9)
+    for _ in range(3000):
+        text = "".join(rng.choices("0123.. ", k=30))
+        assert [s[1:] for s in pii.pattern_spans(text) if s[0] == "ip"] == [m.span() for m in plain.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
     spans = pii.find_spans(odd_docs, pii.train(odd_docs)).collect()
     assert len(spans) == odd_docs.count() and {r["n_ip"] for r in spans} == {0}
     assert pii.find_spans(no_docs, pii.train(no_docs)).count() == 0
@@ -241,6 +249,11 @@ def test_random_field_finds_what_patterns_miss(spark):
         [(base, spans)] = pii.all_spans([listed], model)
         assert [listed[s:e] for _, s, e in base] == ["+1 (377) 555-0100"]
         assert sorted(listed[s:e] for _, s, e in spans) == ["+1 (377) 555-0100", "+1* (234) 567-8912"]
+    # Without spaces before it, a damaged number is found all the same.
+    for before in ("x" * 60, "中文" * 400 + "，"):
+        [(base, spans)] = pii.all_spans([f"please call {before}+1* (234) 567-8912 today"], model)
+        assert not base and spans[-1][0] == "phone" and spans[-1][2] == len("please call ") + len(before) + len("+1* (234) 567-8912")
+        assert spans[0][1] >= len("please call ") + len(before)
     assert pii.redact(docs.limit(1), model).first()["text"].startswith("please call <phone> today or see page")
 
 

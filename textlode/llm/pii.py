@@ -38,11 +38,15 @@ FEATURES = 1 << 14
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 SPACES = frozenset(" \t\n\x0b\x0c\r")
+#: Longer words, as in text without spaces, are read in pieces: each from the signs before a digit or at
+#: sign to the last such character within reach.
+LONG_WORD = 48
+PIECE = re.compile(r"[(+*#.-]{0,4}[0-9@](?:\S{0,42}[0-9@])?[)*#]{0,4}")
 WORD_END = re.compile(r"[^ \t\n\x0b\x0c\r]*+")
 
 
@@ -96,7 +100,7 @@ def segments(text: str) -> Iterator[list[tuple[int, int]]]:
         if 0 <= before < start - 1 and before >= covered:
             run.append((before, start - 1))
         end = WORD_END.match(text, mark.end()).end()
-        run.append((start, end))
+        run += [(start, end)] if end - start <= LONG_WORD else [m.span() for m in PIECE.finditer(text, start, end)]
         after = WORD_END.match(text, min(end + 1, len(text))).end()
         covered = end
         if after > end + 1 and not MARK.search(text, end + 1, after):
@@ -108,7 +112,7 @@ def segments(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def shape(word: str) -> str:
     """`+9 (999)` style: digits by number, letters as one `a`, noise at the end left out."""
-    core = re.sub(r"[^\W\d_]+", "a", word[:48].rstrip("!#$%&*,.;:|\"'"))
+    core = re.sub(r"[^\W\d_]+", "a", word.rstrip("!#$%&*,.;:|\"'"))
     return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 17)}" if len(m[0]) < 5 else f"8{min(len(m[0]), 20) // 4}", core)
 
 
@@ -118,7 +122,7 @@ def word_features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
     rows = []
     for i, (start, end) in enumerate(run, 1):
         one = shapes[i]
-        digits = re.sub("[^0-9]", "", text[start : min(end, start + 48)])
+        digits = re.sub("[^0-9]", "", text[start:end])
         names = (f"w{one}", f"p{shapes[i - 1]}", f"n{shapes[i + 1]}", f"b{shapes[i - 1]} {one}", f"f{one} {shapes[i + 1]}", f"c{re.sub('[0-9]+', '9', one)}", f"l{len(digits) > 12 and luhn(digits)} {one}")
         rows.append([zlib.crc32(n.encode()) % FEATURES for n in names])
     return np.array(rows, dtype=np.int64)
