@@ -7,15 +7,14 @@ import tempfile
 
 import pytest
 
-from textlode.session import build_session
+from textlode.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", spark__sql__shuffle__partitions="8")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="textlode-tests-"))
+    shared_dir(session)
     yield session
 
 

@@ -1,10 +1,12 @@
 """Guided composition on a tiny made-up lexicon whose senses can be worked out by hand."""
 
+import os
+
 import pytest
 
 from textlode.operators import lexicon as lx
 from textlode.operators.guided import Composer, guided_sense_pairs, guided_senses
-from textlode.plans.lexicon import best_sense_scores
+from textlode.plans.lexicon import best_sense_scores, sentence_similarity_lexicon
 
 # A made-up sememe forest and word-sense list.
 SEMEMES = [("1", "event|事件"), ("1-1", "teach|教"), ("1-2", "study|学"), ("2", "thing|实体"),
@@ -57,3 +59,12 @@ def test_closeness_equals_the_table_job(spark, lexicon):
     composer = Composer(paths)
     for r in lx.sememe_similarity(pairs, sememes).collect():
         assert composer.closeness(r["x"], r["y"]) == pytest.approx(r["score"]), (r["x"], r["y"])
+
+
+def test_sentence_scores_need_no_word_pairs(spark, sf001, scratch):
+    """Unknown words of sentences get senses of their own, whatever the table of word pairs holds."""
+    want = sorted(map(tuple, sentence_similarity_lexicon(spark, sf001).collect()))
+    for name in ("sentence_pairs", "dict_entries", "concepts", "sememes"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert sorted(map(tuple, sentence_similarity_lexicon(spark, scratch).collect())) == want
+    assert any(score > 0 for *_, score in want)

@@ -74,3 +74,9 @@ def test_tokenizers(spark):
         spark.createDataFrame([(["I", "saw", "The", "red", "baloon"],)], "t array<string>"), "t", ["the", "i"], "k"
     )
     assert removed.first()["k"] == ["saw", "red", "baloon"]
+
+
+def test_blank_lines_of_mixed_styles(spark):
+    given = {"a\r\n\nb": "a\r\n\nb", "a\r\n\r\nb": "a\r\nb", "a\n \n\n b": "a\n b", "a\n\r\nb": "a\n\r\nb", "a\r\n\n\r\nb": "a\r\nb"}
+    rows = spark.createDataFrame([(k,) for k in given], "t string").select("t", tx.collapse_blank_lines(F.col("t")).alias("c")).collect()
+    assert {r["t"]: r["c"] for r in rows} == given

@@ -70,7 +70,8 @@ def remove_ascii_space(col: Column) -> Column:
 
 def collapse_blank_lines_once(col: Column) -> Column:
     """Replace a line break, white space, and one or more repeats of that same break by one break."""
-    return F.regexp_replace(col, "(\\r?\\n)\\s*\\1+", "$1")
+    # A line feed behind a carriage return is part of a CRLF, never a break of its own.
+    return F.regexp_replace(col, r"(\r\n)\s*(?:\r\n)+|((?<!\r)\n)\s*(?:(?<!\r)\n)+", "$1$2")
 
 
 def collapse_blank_lines(col: Column) -> Column:

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlode.operators.terms import hashed_term_counts, idf
-from textlode.session import checked_broadcast
-
-MAX_CLASSES = 100_000
+from textlode.session import broadcast_if_small
 
 
 def fit_idf(counts: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,10 +94,10 @@ class HashedNaiveBayes:
         x = apply_idf(counts, self.idf_df, self.n_docs)
         sum_x = x.groupBy(key).agg(F.sum("x").alias("sum_x"))
         dots = x.join(self.totals, "bucket").groupBy(key, "label").agg(F.sum(F.col("x") * F.col("log_count")).alias("dot"))
-        # One row per class label; its size is checked before every document is paired with it.
+        # One row per class label, so every document is paired with few rows.
         all_docs = docs.select(key).join(sum_x, key, "left").fillna(0.0, ["sum_x"])
         scored = (
-            all_docs.crossJoin(checked_broadcast(self.classes, MAX_CLASSES, "class table"))
+            all_docs.crossJoin(broadcast_if_small(self.classes))
             .join(dots, [key, "label"], "left")
             .select(
                 key,

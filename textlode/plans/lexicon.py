@@ -133,10 +133,11 @@ def compose_concepts(spark: SparkSession, root: str) -> DataFrame:
     return sn.compose_concepts(split_unknown_words(spark, root), _table(spark, root))
 
 
-def _all_senses(spark: SparkSession, root: str) -> DataFrame:
-    """Lexicon senses plus composed senses of unknown asked words, parsed."""
-    composed = compose_concepts(spark, root).withColumn("src", F.lit("composed"))
+def _all_senses(spark: SparkSession, root: str, words: DataFrame) -> DataFrame:
+    """Lexicon senses plus composed senses of those `words` that the lexicon lacks, parsed."""
     known = _concepts(spark, root).select("word", "pos", "define", "src")
+    unknown = words.join(known, "word", "left_anti")
+    composed = sn.compose_concepts(sn.split_unknown_words(unknown, known), _table(spark, root)).withColumn("src", F.lit("composed"))
     return lx.concept_table(known.unionByName(composed.select("word", "pos", "define", "src")))
 
 
@@ -189,7 +190,8 @@ def sentence_similarity_lexicon(spark: SparkSession, root: str) -> DataFrame:
         "pair_id", "i", "word1", F.posexplode("right").alias("j", "word2")
     )
     words = cells.select("word1", "word2").distinct()
-    scores = word_pair_scores(words, _all_senses(spark, root), _sememes(spark, root))
+    asked = words.select(F.explode(F.array("word1", "word2")).alias("word")).distinct()
+    scores = word_pair_scores(words, _all_senses(spark, root, asked), _sememes(spark, root))
     scored = cells.join(scores, ["word1", "word2"]).where(F.col("score") > 0)
     per_pair = scored.groupBy("pair_id").agg(F.collect_list(F.struct("score", "i", "j")).alias("cells"))
     full = sp.join(per_pair, "pair_id", "left")

@@ -58,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         found = tempfile.mkdtemp(prefix="textlode-")
-        spark.conf.set("spark.checkpoint.dir", found)
+        spark.sparkContext.setCheckpointDir(found)
     ensure_checkpoint_dir(spark, found)
     return found
 
@@ -75,17 +75,9 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark).rstrip("/"), "jobs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, what: str = "table") -> DataFrame:
-    """Broadcast `df` after proving it holds at most `max_rows` rows, else fail loudly."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the broadcast bound of {max_rows}")
-    return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast `df` when its row count is within `max_rows`; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Broadcast `df` when it has at most `max_rows` rows (DEFAULT_BROADCAST_ROWS); otherwise leave the join to a shuffle."""
+    return F.broadcast(df) if df.count() <= (DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows) else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

@@ -7,13 +7,11 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlode.session import checked_broadcast
+from textlode.session import broadcast_if_small
 
 # The personal profile's user id; its rating 0 means "not seen".
 PERSONAL_USER = 0
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
-# The catalogue is a reference table; it is broadcast only within this bound.
-MAX_CATALOGUE_ROWS = 5_000_000
 
 
 def read_film_catalogue(films: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def read_film_catalogue(films: DataFrame) -> DataFrame:
 
 def _classified(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Distinct rating rows with a `reason` (null when valid) and the personal flag."""
-    known = checked_broadcast(films.select(F.col("film_id").alias("item_id")).distinct(), MAX_CATALOGUE_ROWS, "films")
+    known = broadcast_if_small(films.select(F.col("film_id").alias("item_id")).distinct())
     flagged = ratings.join(known.withColumn("known", F.lit(True)), "item_id", "left")
     personal = F.col("user_id") == PERSONAL_USER
     reason = (
