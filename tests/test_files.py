@@ -28,6 +28,26 @@ def test_lines_and_whole_files(spark, scratch):
     assert whole["a.txt"][2].startswith("第一行")
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    # Made-up lines; splits of 200 bytes cut through them.
+    texts = {f"{n}.txt": [f"{n} line {i} " + "x" * (i * 7 % 90) for i in range(n)] for n in (1, 40, 700)}
+    for name, lines in texts.items():
+        _write(f"{scratch}/docs/{name}", "\r\n".join(lines).encode() + b"\n" * (len(lines) % 3))
+    settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = fr.read_lines(spark, f"{scratch}/docs")
+        assert found.rdd.getNumPartitions() > 50
+        got = sorted((os.path.basename(r["path"]), r["line_no"], r["line"]) for r in found.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines + [""] * max(0, len(lines) % 3 - 1), 1)]
+    assert got == sorted(want)
+
+
 def test_labeled_lines(spark, scratch):
     # Made-up labelled, segmented lines.
     _write(f"{scratch}/news/part.txt", "1,足球 比赛\n２, 选举\nx,词\n没有逗号\n".encode())

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from textlode.operators import minhash
 from textlode.plans import corpus, films, grants, mining, news, samples, search
 from textlode.sources import grant_files as gf
 
@@ -172,6 +173,11 @@ def test_lsh_search_reports_true_jaccard(spark, sf001):
     }
     rows = search.approx_similar_documents(spark, sf001).collect()
     assert rows
+    # Of all pairs that are similar enough, at least nine in ten are found.
+    close = {(q, d) for q, a in reqs.items() for d, b in docs.items() if a and 10 * len(a & b) >= len(a | b)}
+    queries, held = (spark.createDataFrame([(k, list(v)) for k, v in sets.items()], f"{key}, tokens array<string>") for sets, key in ((reqs, "request_id long"), (docs, "path string")))
+    found = {(r["request_id"], r["path"]) for r in minhash.similar_sets(queries, held, 0.1, 0.95).collect()}
+    assert found <= close and len(found) >= 0.9 * len(close) > 20
     seen = collections.defaultdict(list)
     for r in rows:
         q, d = reqs[r["request_id"]], docs[r["path"]]

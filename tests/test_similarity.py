@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from textlode.functions.hashing import term_bucket
-from textlode.operators import similarity, simhash, terms
+from textlode.operators import minhash, similarity, simhash, terms
 
 
 def py_token_hash(token):
@@ -156,3 +156,10 @@ def test_links_connect_the_families_of_all_pairs(spark):
     assert links.count() == 9 + 2 + 1 + 1
     families = lambda pairs: sorted(tuple(r) for r in simhash.near_duplicate_groups(pairs).collect())
     assert families(links) == families(simhash.near_duplicate_pairs(fp))
+
+
+def test_band_layouts_reach_the_wanted_recall():
+    for similarity, recall in ((0.1, 0.95), (0.5, 0.9), (0.8, 0.99), (1.0, 0.9)):
+        bands, rows = minhash.band_layout(similarity, recall)
+        assert 1 - (1 - similarity**rows) ** bands >= recall - 1e-6
+    assert minhash.band_layout(0.8, 0.9)[1] > minhash.band_layout(0.5, 0.9)[1] > 1

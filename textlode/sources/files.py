@@ -7,24 +7,27 @@ Each returns a DataFrame in the same shape as the corresponding table, so every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlode.session import broadcast_if_small
 from textlode.sources.grant_files import decode_rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`(path, line_no, line)`: one row per text line, numbered per file from 1.
 
-    Files are read whole so line numbers follow file order; each file stays one row until
-    it is split, so no line is ever separated from its file.
+    Large files are read in splits, by several tasks at once. A first pass counts the lines of each
+    split, so that every split knows how many lines come before it.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    pieces = F.split("value", "\r?\n", -1)
-    # A final line break ends the last line; it does not start another one.
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select("path", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")
+    # Within a split, the ids go up by one from line to line.
+    lines = spark.read.option("lineSep", "\n").text(path).select(*place, F.monotonically_increasing_id().alias("id"), "value")
+    splits = lines.groupBy("path", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    numbered = lines.join(broadcast_if_small(offsets), ["path", "start"])
+    return numbered.select("path", (F.col("id") + F.col("offset")).cast("int").alias("line_no"), F.regexp_replace("value", "\r\\z", "").alias("line"))
 
 
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
