@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bytes that the rolling hash sees, and the part of possible places where it cuts.
 WINDOW, CUT_ONE_IN = 16, 128
 #: Bytes of chunks whose ids a task remembers; when they are full, it starts again.
-REMEMBERED = 32 << 20
+REMEMBERED = 12 << 20
 BYTE_HASH = mix(np.arange(256, dtype=np.uint64)) >> np.uint64(16)
 
 
@@ -81,7 +81,8 @@ class ChunkEncoder:
         """The ids of a chunk as little-endian 32-bit numbers, and the bytes that they decode to."""
         if (known := self.chunks.get(chunk)) is None:
             ids = self._ids(chunk)
-            known = np.array(ids, dtype="<u4").tobytes(), self.encoding.decode_bytes(ids)
+            decoded = self.encoding.decode_bytes(ids)
+            known = np.array(ids, dtype="<u4").tobytes(), chunk if decoded == chunk else decoded
             self.size += len(chunk) + sum(map(len, known))
             if self.size > REMEMBERED:
                 self.chunks, self.joints, self.size = {}, {}, 0
@@ -126,6 +127,8 @@ def _encoded(docs: DataFrame, tokenizer_json: str, schema: str, row) -> DataFram
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This Python worker may still hold memory of an earlier task.
+        pa.default_memory_pool().release_unused()
         encoder = None
         for batch in batches:
             for part in slices(batch):
