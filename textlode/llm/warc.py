@@ -39,6 +39,8 @@ from textlode.session import job_dir
 BLOCK_CAPTURES = 1000
 #: Neighbouring records are read together up to so many bytes.
 READ_BYTES = 4 << 20
+#: Compressed bytes that one task reads back, or so.
+TASK_BYTES = 16 << 20
 CAPTURES = "archive string, block int, first_key string, captures binary"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
 
@@ -189,5 +191,8 @@ def read_records(captures: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records, strict=True), types, strict=True)], names)
                 start = end
 
-    ordered = captures.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # The pointers are small, so the number of tasks follows from the bytes that they point to.
+    captures = stored(captures.select("archive", "offset", "length"), "warc-captures")
+    tasks = -(-(captures.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    ordered = captures.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(run, RECORD)
