@@ -136,13 +136,35 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 9, 10, 11, 12]
 
 
-def test_large_groups_meet_in_blocks(spark):
-    members = spark.range(3 * jaccard.BLOCK).select(F.lit(1).alias("g"), F.col("id").alias("m"))
+def test_large_groups_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    # Group 1 is one component of 100 members and 20 single ones, group 2 one component, group 3 has none.
+    known = lambda g, m: 1000 if (g, m < 100) == (1, True) or g == 2 else g * 10000 + m
+    rows = [(g, g * 10000 + m, known(g, m)) for g, size in ((1, 120), (2, 300), (3, 40)) for m in range(size)]
+    members = spark.createDataFrame(rows, "g long, m long, known long")
+    large = members.groupBy("g").agg(F.ceil(F.count("*") / 8).cast("int").alias("blocks"))
+    assert jaccard.first_cells(members, large, "g", "m").select(F.explode("cells")).count() < 3 * len(rows)
     cells = {}
-    for row in jaccard.in_cells(members, "g", "m").collect():
-        cells.setdefault(row["cell"], set()).add(row["m"])
-    assert max(map(len, cells.values())) < 3 * jaccard.BLOCK
-    assert len(set().union(*({(a, b) for a in c for b in c if a < b} for c in cells.values()))) == 3 * jaccard.BLOCK * (3 * jaccard.BLOCK - 1) // 2
+    for row in jaccard.other_cells(members, "g", "m").select("m", "known", F.inline("cells")).collect():
+        cells.setdefault(row["cell"], []).append(row)
+    met = {frozenset((a["m"], b["m"])) for c in cells.values() for a in c for b in c if a["known"] != b["known"] and not (a["apart"] and b["apart"])}
+    assert met == {frozenset((a, b)) for g, a, x in rows for h, b, y in rows if g == h and x != y}
+    assert max(map(len, cells.values())) < 50
+
+
+@pytest.mark.parametrize("block", [2, 5])
+def test_links_of_large_groups_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    rng = random.Random(block)
+    texts, text = [], [f"w{k}" for k in range(60)]
+    for _ in range(70):  # each copy differs from the one before in a word or none, so far ones link only through others
+        texts.append(" ".join(text))
+        text[rng.randrange(60)] = f"v{rng.randrange(900)}"
+        if rng.random() < 0.1:
+            text[:12] = [f"u{rng.randrange(900)}" for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.jaccard_groups(docs, 3, 80).collect()}
+    assert got == linked(docs.collect(), 3, 80)
 
 
 def test_encoding_equals_the_tokenizers_library(odd_docs, no_docs):

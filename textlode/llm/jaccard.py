@@ -17,8 +17,11 @@ linked with. The work runs in five steps, none of which lists all pairs of a gro
    are verified on the full sets, except those that verified links already connect.
 5. Connected components of the verified links give the result.
 
-Files of equal keys are cut over tasks by range, and large candidate groups are joined in pairs of
-blocks, so one group that holds much of the data takes more tasks, not more memory.
+Files of equal keys are cut over tasks by range. A large group is cut into blocks, and its first block
+meets each of the others. In a family of near copies this connects nearly all members, at twice the cost
+of reading them. Then only members outside the group's largest component meet the rest, again in blocks.
+So a group that holds much of the data takes more tasks, not more memory, and no pair goes unchecked
+unless links already connect it.
 
 Defined results: a text with fewer words than an n-gram is one n-gram as a whole; null and blank
 texts have no n-grams and link with nothing; rows that share a `doc_id` count as linked; rows
@@ -183,12 +186,16 @@ class CountTree:
         return a[real], b[real]
 
 
-def forest(counts: np.ndarray, percent: int, linked=None) -> list[tuple[int, int]]:
-    """Edges that connect all points joined by surviving pairs, at most one less than there are points.
+def forest(counts: np.ndarray, percent: int, known: np.ndarray, apart: np.ndarray, linked=None) -> list[tuple[int, int]]:
+    """Edges that connect all points joined by surviving pairs, beyond those of equal `known` labels.
 
-    With `linked`, a pair counts only if it holds; pairs already connected aren't tried.
+    Two points marked `apart` aren't compared. With `linked`, a pair counts only if it holds; pairs
+    already connected aren't tried.
     """
-    parent = list(range(len(counts)))
+    _, first, label = np.unique(known, return_index=True, return_inverse=True)
+    if len(first) < 2:
+        return []
+    parent = first[label].tolist()
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -197,12 +204,13 @@ def forest(counts: np.ndarray, percent: int, linked=None) -> list[tuple[int, int
 
     edges = []
     i, j, _ = CountTree(counts, percent).pairs()
-    for a, b in zip(i.tolist(), j.tolist(), strict=True):
+    compared = ~(apart[i] & apart[j])
+    for a, b in zip(i[compared].tolist(), j[compared].tolist(), strict=True):
         ra, rb = root(a), root(b)
         if ra != rb and (linked is None or linked(a, b)):
             parent[ra] = rb
             edges.append((a, b))
-            if len(edges) == len(counts) - 1:
+            if len(edges) == len(first) - 1:
                 break
     return edges
 
@@ -279,60 +287,112 @@ def shared_files(points: DataFrame) -> DataFrame:
     return filed.repartitionByRange("key", "point").mapInArrow(run, "file long, point long").distinct()
 
 
-def in_cells(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Add `cell`: units of work in which any two members of a group meet, with 2 * BLOCK members or so."""
-    counts = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    blocked = members.join(counts, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+def first_cells(members: DataFrame, large: DataFrame, group: str, member: str) -> DataFrame:
+    """`(member, known, cells)`: a small group meets in one cell; in a `large` one, the first block meets each other block."""
+    placed = members.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
-    cells = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0))),
-        # The other blocks in order, without the own one; a single block meets itself.
-        lambda k: F.when(F.col("blocks") == 1, F.struct(own.alias("i"), own.alias("j"))).otherwise(
-            F.struct(F.least(own, F.when(k >= own, k + 1).otherwise(k)).alias("i"), F.greatest(own, F.when(k >= own, k + 1).otherwise(k)).alias("j"))
-        ),
-    )
-    return blocked.withColumn("cell", F.explode(cells)).withColumn("cell", F.xxhash64(group, "cell.i", "cell.j")).drop("blocks")
+    numbers = F.when((F.col("blocks") > 1) & (own == 0), F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))).otherwise(F.array(own))
+    cells = F.transform(numbers, lambda k: F.struct(F.xxhash64(group, k).alias("cell"), F.lit(False).alias("apart")))
+    return placed.select(member, F.lit(None).cast("long").alias("known"), cells.alias("cells"))
 
 
-def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFrame:
-    """`(src, dst)`: edges that connect the linked nodes of each cell; `verify` compares the full sets."""
+def other_cells(members: DataFrame, group: str, member: str) -> DataFrame:
+    """`(member, known, cells)`: cells in which members outside their group's largest component meet all others.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := _joined(batches)) is None:
-            return
-        cell, nodes = (table.column(c).to_numpy() for c in ("cell", node))
-        data = table.column("tokens" if verify else "counts")
-        order = np.argsort(cell, kind="stable")
-        edges = []
-        for start, end in pairwise(_runs(cell[order]).tolist()):
-            own = order[start:end]
-            if len(own) > 1:
-                sets = [np.frombuffer(data[int(k)].as_buffer(), dtype="<u8" if verify else "<u4") for k in own]
-                counts = np.array([group_counts(t) for t in sets] if verify else sets, dtype=np.int64)
+    `members` has the component of each one as `known`. Members of the largest component are copied once
+    for each block of the others, which are few or none in a family of near copies.
+    """
+    sizes = members.groupBy(group, "known").agg(F.count("*").alias("n"))
+    split = sizes.groupBy(group).agg(F.max(F.struct("n", "known")).alias("core"), F.sum("n").alias("total")).where("total > core.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    split = split.select(group, F.col("core.known").alias("core"), blocks(F.col("core.n")).alias("n_core"), blocks(F.col("total") - F.col("core.n")).alias("n_rest"))
+    placed = members.join(stored(split, "jaccard-split"), group)
+    core, rest = (F.pmod(F.xxhash64(member), F.col(c)).cast("int") for c in ("n_core", "n_rest"))
+    up_to = lambda c: F.sequence(F.lit(0), F.col(c) - 1)
+
+    def cell(kind: str, i, j, apart):
+        return F.struct(F.xxhash64(group, F.lit(kind), i, j).alias("cell"), apart.alias("apart"))
+
+    of_core = F.transform(up_to("n_rest"), lambda r: cell("core", r, core, F.lit(False)))
+    # The others of one block meet each other in the first of their cells only.
+    with_core = F.transform(up_to("n_core"), lambda c: cell("core", rest, c, c > 0))
+    with_rest = F.transform(F.filter(up_to("n_rest"), lambda r: r != rest), lambda r: cell("rest", F.least(r, rest), F.greatest(r, rest), F.lit(False)))
+    return placed.select(member, "known", F.when(F.col("known") == F.col("core"), of_core).otherwise(F.concat(with_core, with_rest)).alias("cells"))
 
-                def linked(x: int, y: int, sets=sets) -> bool:
-                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    return 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both)
 
-                edges += [(nodes[own[x]], nodes[own[y]]) for x, y in forest(counts, percent, linked if verify else None)]
-        pairs = np.array(edges, dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
+def connecting_edges(members: DataFrame, nodes: DataFrame, group: str, member: str, compare) -> DataFrame:
+    """`(src, dst)`: edges between nodes that connect all linked members of each group.
 
-    return rows.repartition("cell").mapInArrow(run, "src long, dst long")
+    `nodes` has the `node` of each member; `compare` turns `(member, known, cells)` into edges.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    large = stored(sizes.where("blocks > 1"), "jaccard-large")
+    edges = stored(compare(first_cells(members, large, group, member)).distinct(), "jaccard-edges")
+    if large.isEmpty():
+        return edges
+    components = stored(connected_components(edges), "jaccard-components")
+    known = members.join(large, group).join(nodes, member).join(components, "node", "left")
+    known = stored(known.select(group, member, F.coalesce("component", "node").alias("known")), "jaccard-known")
+    others = stored(compare(other_cells(known, group, member)).distinct(), "jaccard-other-edges")
+    return components.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(others)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by cell, cut between cells; only a cell that isn't complete yet is kept."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            cell = batch.column("cell").to_numpy()
+            last = int(np.searchsorted(cell, cell[-1]))
+            if last or (held and held[-1].column("cell")[0].as_py() != cell[0]):
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFrame:
+    """`(src, dst)`: edges that connect the linked nodes of each cell; `verify` compares the full sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            cell, nodes, known = (table.column(c).to_numpy() for c in ("cell", node, "known"))
+            apart = table.column("apart").to_numpy()
+            data = table.column("tokens" if verify else "counts")
+            edges = []
+            for start, end in pairwise(_runs(cell).tolist()):
+                if end - start > 1:
+                    sets = [np.frombuffer(data[k].as_buffer(), dtype="<u8" if verify else "<u4") for k in range(start, end)]
+                    counts = np.array([group_counts(t) for t in sets] if verify else sets, dtype=np.int64)
+
+                    def linked(x: int, y: int, sets=sets) -> bool:
+                        both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                        return 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both)
+
+                    found = forest(counts, percent, known[start:end], apart[start:end], linked if verify else None)
+                    edges += [(nodes[start + x], nodes[start + y]) for x, y in found]
+            pairs = np.array(edges, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
+
+    data = "tokens" if verify else "counts"
+    met = rows.select(node, F.coalesce("known", node).alias("known"), data, F.inline("cells"))
+    return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "src long, dst long")
 
 
 def rebuilt_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """`(rep, part, tokens)`: the full sets of the wanted documents `(rep, part)`."""
+    """`(rep, known, cells, tokens)`: the full sets of the wanted documents `(rep, known, cells)`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cut in slices(batch):
                 sets = pa.array([t.astype("<u8").tobytes() for t in text_sets(cut.column("text"), words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([cut.column("rep"), cut.column("part"), sets], ["rep", "part", "tokens"])
+                yield pa.RecordBatch.from_arrays([*(cut.column(c) for c in kept), sets], [*kept, "tokens"])
 
+    kept = ["rep", "known", "cells"]
     small = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    found = docs.select("doc_id", "text").join(small, F.col("doc_id") == F.col("rep")).select("rep", "part", "text")
-    return found.mapInArrow(run, "rep long, part long, tokens binary")
+    found = docs.select("doc_id", "text").join(small, F.col("doc_id") == F.col("rep")).select(*kept, "text")
+    return found.mapInArrow(run, "rep long, known long, cells array<struct<cell: long, apart: boolean>>, tokens binary")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -340,15 +400,18 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     sets = stored(file_sets(docs, words, percent), "jaccard-sets")
     points = sets.select("a", F.explode("points").alias("p")).select("a", F.xxhash64("a", "p.label").alias("point"), "p.counts", "p.keys")
     files = stored(shared_files(points), "jaccard-files")
-    filed = in_cells(files, "file", "point").join(points.select("point", "a", "counts").dropDuplicates(["point"]), "point")
-    near = stored(link_cells(filed, "a", percent, verify=False).distinct(), "jaccard-near")
+    counted = points.select("point", "a", "counts").dropDuplicates(["point"])
+    nodes = points.select("point", F.col("a").alias("node")).distinct()
+    near = connecting_edges(files, nodes, "file", "point", lambda cells: link_cells(cells.join(counted, "point"), "a", percent, verify=False))
     parts = connected_components(near).select(F.col("node").alias("a"), F.col("component").alias("part"))
 
     # Stored apart from the joins below, so that these can split a set that very many documents share.
     reps = stored(sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("rep")), "jaccard-reps")
     wanted = stored(reps.join(parts, "a").where("rep is not null").select("rep", "part").distinct(), "jaccard-wanted")
-    full = in_cells(rebuilt_sets(docs, wanted, words), "part", "rep")
-    links = stored(link_cells(full, "rep", percent, verify=True).where("src <> dst").distinct(), "jaccard-links")
+    nodes = wanted.select("rep", F.col("rep").alias("node")).distinct()
+    links = connecting_edges(
+        wanted, nodes, "part", "rep", lambda cells: link_cells(rebuilt_sets(docs, stored(cells, "jaccard-cells"), words), "rep", percent, verify=True)
+    ).where("src <> dst")
 
     # Rows that share a document id tie their sets together as well.
     ids = sets.where("n > 0 and doc_id is not null").select("doc_id", "a", "b").join(reps, ["a", "b"])
