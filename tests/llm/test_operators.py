@@ -231,10 +231,20 @@ def test_a_partly_blocked_domain_is_judged_by_its_urls(spark):
     assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in open_pages)
 
 
+def test_words_of_blocked_hosts_tell_new_hosts_apart(spark):
+    # Made-up labels: hosts with the word "pills" are blocked, others are not.
+    labelled = [(f"http://{w}-{k % 9}.site{k % 7}.test/{k}", int(w == "pills")) for k in range(60) for w in ("pills", "museum")]
+    labelled = spark.createDataFrame([(k, u, b) for k, (u, b) in enumerate(labelled)], "page_id long, url string, blocked int")
+    labelled = urls.split_url(labelled).join(labelled.select("page_id", "blocked"), "page_id").drop("page_id")
+    pages = [(1, "http://cheap-pills.example.org/5"), (2, "http://museum.example.org/5"), (3, "http://unseen.example.org/5"), (4, None), (1, "http://cheap-pills.example.org/5")]
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), [], labelled)
+    assert sorted((r["page_id"], r["verdict"]) for r in got.collect()) == [(1, "block"), (1, "block"), (2, "allow"), (3, "allow"), (4, "allow")]
+
+
 def test_suffix_rates_count_all_labelled_urls(spark, monkeypatch):
     monkeypatch.setattr(urls, "TRAINING_ROWS", 10)
     pages = spark.createDataFrame([(i, f"http://a.site{i % 30}.org/{i}") for i in range(90)], "page_id long, url string")
-    _, suffixes = urls.train(urls.split_url(pages).withColumn("blocked", (F.col("page_id") % 2).cast("int")))
+    _, suffixes, _ = urls.train(urls.split_url(pages).withColumn("blocked", (F.col("page_id") % 2).cast("int")))
     blocked = lambda k: sum(i % 2 for i in range(k, 90, 30))
     assert {r["suffix"]: r["suffix_rate"] for r in suffixes.collect()} == {f"site{k}.org": (blocked(k) + 1) / 5 for k in range(30)}
 

@@ -73,9 +73,9 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the host rules or by the trees trained on what they decide."""
-    return urls.judge_urls(table(spark, root, "pages"), URL_RULES)
+def judge_page_urls(spark: SparkSession, root: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, by the host rules or by trees trained on labelled URLs, else on what the rules decide."""
+    return urls.judge_urls(table(spark, root, "pages"), URL_RULES, labelled)
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:

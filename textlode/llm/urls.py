@@ -2,8 +2,8 @@
 
 Rules name a host and a path prefix; a rule fits its host and all subdomains, and the longest that
 fits decides. The trees are trained on labelled URLs and see only the URL: length, depth, digit
-ratio, character entropy, number of parameters, and how often labelled URLs of the same host suffix
-are blocked.
+ratio, character entropy, number of parameters, and how often labelled URLs are blocked that have the
+same host suffix or a word of the host in common.
 
 Defined results: a null url, or one without `://`, has an empty host and path and is judged by the
 model; repeated rows are judged alike; without labelled URLs of both kinds the model allows
@@ -28,7 +28,7 @@ from textlode.llm.tables import stored
 TRAINING_ROWS = 20_000
 #: A URL that no rule fits is blocked from this probability on; kinds of labels weigh the same.
 BLOCK_FROM = 0.8
-FEATURES = ["url_length", "path_depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_rate"]
+FEATURES = ["url_length", "path_depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_rate", "word_rate"]
 
 
 @dataclass(frozen=True)
@@ -68,14 +68,25 @@ def host_suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def with_features(split: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add FEATURES to `(url, host, path)`; `suffixes` has `(suffix, suffix_rate)`."""
+def host_words(host: Column) -> Column:
+    """The distinct words of a host, cut at dots and hyphens."""
+    return F.array_distinct(F.split(host, "[.-]"))
+
+
+def with_features(split: DataFrame, suffixes: DataFrame, words: DataFrame) -> DataFrame:
+    """Add FEATURES to `(url, host, path)`; `suffixes` has `(suffix, suffix_rate)`, `words` `(word, rate)`.
+
+    A host's `word_rate` is that of its most often blocked word, one half at least; it is looked up once
+    for each distinct host.
+    """
+    hosts = split.select("host").distinct().select("host", F.explode(host_words(F.col("host"))).alias("word"))
+    known = stored(hosts.join(words, "word").groupBy("host").agg(F.max("rate").alias("word_rate")), "url-hosts")
     url = F.coalesce(F.col("url"), F.lit(""))
     length = F.length(url)
     each = F.array_distinct(F.split(url, ""))
     share = lambda c: (length - F.length(F.replace(url, c, F.lit("")))) / length
     entropy = F.aggregate(F.filter(each, lambda c: c != ""), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
-    return split.withColumn("suffix", host_suffix(F.col("host"))).join(suffixes, "suffix", "left").select(
+    return split.withColumn("suffix", host_suffix(F.col("host"))).join(suffixes, "suffix", "left").join(known, "host", "left").select(
         *split.columns,
         length.cast("double").alias("url_length"),
         F.size(F.split("path", "/")).cast("double").alias("path_depth"),
@@ -84,25 +95,28 @@ def with_features(split: DataFrame, suffixes: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(url, "[^=]+", "")).cast("double").alias("parameters"),
         F.size(F.split("host", r"\.")).cast("double").alias("host_labels"),
         F.coalesce("suffix_rate", F.lit(0.5)).alias("suffix_rate"),
+        F.greatest("word_rate", F.lit(0.5)).alias("word_rate"),
     )
 
 
 def train(labelled: DataFrame, seed: int = 7):
-    """`(model, suffixes)` from `(url, host, path, blocked)`; no model if one kind of label is missing.
+    """`(model, suffixes, words)` from `(url, host, path, blocked)`; no model if one kind of label is missing.
 
-    The trees are fitted on TRAINING_ROWS at most; the suffixes' rates count all labelled URLs.
-    A suffix's rate is smoothed towards one half, as if two more of its URLs had been labelled.
+    The trees are fitted on TRAINING_ROWS at most; the rates of suffixes and words count all labelled URLs.
+    A rate is smoothed towards one half, as if two more of its URLs had been labelled.
     """
     sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS), "url-labels")
     rate = (F.sum("blocked") + 1) / (F.count("*") + 2)
     suffixes = stored(labelled.groupBy(host_suffix(F.col("host")).alias("suffix")).agg(rate.alias("suffix_rate")), "url-suffixes")
+    each = labelled.select("blocked", F.explode(host_words(F.col("host"))).alias("word"))
+    words = stored(each.groupBy("word").agg(rate.alias("rate")), "url-words")
     rows, blocked = sample.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
     if blocked in (0, rows):
-        return None, suffixes
+        return None, suffixes, words
     weight = F.when(F.col("blocked") == 1, rows / blocked).otherwise(rows / (rows - blocked))
     trees = GBTClassifier(featuresCol="features", labelCol="blocked", weightCol="weight", maxIter=8, maxDepth=3, seed=seed)
-    featured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(sample, suffixes))
-    return trees.fit(featured.select("features", F.col("blocked").cast("double"), weight.alias("weight"))), suffixes
+    featured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(sample, suffixes, words))
+    return trees.fit(featured.select("features", F.col("blocked").cast("double"), weight.alias("weight"))), suffixes, words
 
 
 def of_mixed_suffixes(labelled: DataFrame) -> DataFrame:
@@ -122,11 +136,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], labelled: DataFrame |
     ruled = split_url(pages).withColumn("rule", longest_rule(rules, lambda r: r.name)).withColumn("ruled", longest_rule(rules, lambda r: r.verdict))
     if labelled is None:
         labelled = of_mixed_suffixes(ruled.where("ruled is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("int").alias("blocked")))
-    model, suffixes = train(labelled)
+    model, suffixes, words = train(labelled)
     if model is None:
         scored = ruled.withColumn("blocked_probability", F.lit(0.0))
     else:
-        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(ruled, suffixes))
+        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(ruled, suffixes, words))
         scored = model.transform(rows).withColumn("blocked_probability", vector_to_array("probability")[1])
     guessed = F.when(F.col("blocked_probability") >= BLOCK_FROM, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", guessed).alias("verdict"), "blocked_probability")
