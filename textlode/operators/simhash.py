@@ -5,9 +5,9 @@ array `aggregate` over the token's UTF-16 units using limb arithmetic in the JVM
 are counted per document with NumPy over its own hash arrays, so nothing is shuffled.
 
 Pairs within Hamming distance d are found exactly with the pigeonhole principle: the 128
-bits are dealt into d + 5 interleaved bands (bit i goes to band i mod (d + 5)); two
-fingerprints at distance <= d agree on at least 5 whole bands, so they share the key made of
-some 5 bands. Interleaving matters because the high bits of short tokens are almost always
+bits are dealt into d + 3 interleaved bands (bit i goes to band i mod (d + 3)); two
+fingerprints at distance <= d agree on at least 3 whole bands, so they share the key made of
+some 3 bands. Interleaving matters because the high bits of short tokens are almost always
 zero: contiguous bands would put most documents under one key.
 """
 
@@ -262,8 +262,9 @@ __all__ = ["fingerprints", "fingerprint_hex", "near_duplicate_pairs", "near_dupl
 def close_key_pairs(fps: DataFrame, max_distance: int = 3) -> DataFrame:
     """`(a, b, distance)`: rows of `(key, l0..l3, is_new)` within `max_distance` bits, `a` being new.
 
-    New rows meet new and old ones through the banded keys; old rows aren't compared again. Each
-    pair of keys appears once, with its smallest distance.
+    Distinct fingerprints meet through the banded keys, new ones with new and old ones; old ones aren't
+    compared again. Rows are joined to the close fingerprints afterwards, so rows with equal fingerprints
+    meet once, not under every key. Each pair of keys appears once, with its smallest distance.
     """
     keys = band_keys(max_distance)
     key_structs = F.array(
@@ -272,12 +273,19 @@ def close_key_pairs(fps: DataFrame, max_distance: int = 3) -> DataFrame:
             for i, m in enumerate(keys)
         ]
     )
-    keyed = fps.select("key", "is_new", *LIMBS, F.explode(key_structs).alias("k")).select(
-        "key", "is_new", *LIMBS, "k.kid", "k.k0", "k.k1", "k.k2", "k.k3"
-    )
+    distinct = fps.groupBy(*LIMBS).agg(F.max("is_new").alias("is_new")).withColumn("f", F.struct(*LIMBS))
+    keyed = distinct.select("f", "is_new", *LIMBS, F.explode(key_structs).alias("k")).select("f", "is_new", *LIMBS, "k.*")
     a = keyed.where("is_new").select(*[F.col(c).alias("a_" + c) for c in keyed.columns])
     b = keyed.select(*[F.col(c).alias("b_" + c) for c in keyed.columns])
     cond = [F.col("a_kid") == F.col("b_kid")] + [F.col(f"a_k{j}") == F.col(f"b_k{j}") for j in range(4)]
-    once = (F.col("a_key") < F.col("b_key")) | (~F.col("b_is_new") & (F.col("a_key") != F.col("b_key")))
-    near = a.join(b, cond).where(once).withColumn("distance", hamming()).where(F.col("distance") <= max_distance)
-    return near.groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b")).agg(F.min("distance").alias("distance"))
+    near = a.join(b, cond).where((F.col("a_f") < F.col("b_f")) | ~F.col("b_is_new")).withColumn("distance", hamming())
+    near = near.where(F.col("distance") <= max_distance).select(F.col("a_f").alias("fa"), F.col("b_f").alias("fb"), "distance").distinct()
+    equal = distinct.where("is_new").select(F.col("f").alias("fa"), F.col("f").alias("fb"), F.lit(0).alias("distance"))
+
+    rows = fps.select("key", "is_new", F.struct(*LIMBS).alias("f"))
+    left, right = (rows.select(F.col("f").alias("f" + s), F.col("key").alias(s), F.col("is_new").alias(s + "_new")) for s in ("a", "b"))
+    met = near.unionByName(equal).join(left, "fa").join(right, "fb").where("a <> b and (a_new or b_new)")
+    both = F.col("a_new") & F.col("b_new")
+    first = F.when(both, F.least("a", "b")).when(F.col("a_new"), F.col("a")).otherwise(F.col("b"))
+    second = F.when(both, F.greatest("a", "b")).when(F.col("a_new"), F.col("b")).otherwise(F.col("a"))
+    return met.groupBy(first.alias("a"), second.alias("b")).agg(F.min("distance").alias("distance"))
