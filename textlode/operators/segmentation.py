@@ -12,13 +12,15 @@ a size check, and travels once per executor as a broadcast variable.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlode.functions.batches import in_slices
 from textlode.functions.text import CHINESE, keep_chinese
 from textlode.session import collect_bounded
 
@@ -49,6 +51,17 @@ class Segmenter:
             self._shared = spark.sparkContext.broadcast((frozenset(self.terms), tuple(self.lengths)))
         return self._shared
 
+    def _scan(self, cut: Callable):
+        """An Arrow function that cuts each text with `cut` and the word set; few texts' tokens are held at once."""
+        shared = self._broadcast()
+
+        @F.arrow_udf(T.ArrayType(T.StringType()))
+        def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            words, lengths = shared.value
+            yield from in_slices(batches, lambda text: cut(text.as_py() or "", words, lengths), pa.list_(pa.string()))
+
+        return scan
+
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, max_terms: int = MAX_DICTIONARY_TERMS) -> "Segmenter":
         """Collect the `(term, role)` table of `read_dictionary` after checking its size."""
@@ -74,14 +87,7 @@ class Segmenter:
     # -- longest match --------------------------------------------------------------------
     def cut_all(self, cleaned: Column) -> Column:
         """Longest-match tokens of already cleaned text, stop words still in."""
-        shared = self._broadcast()
-
-        @F.pandas_udf(T.ArrayType(T.StringType()))
-        def longest(texts: pd.Series) -> pd.Series:
-            words, lengths = shared.value
-            return pd.Series([longest_matches(t or "", words, lengths) for t in texts])
-
-        return longest(cleaned)
+        return self._scan(longest_matches)(cleaned)
 
     def cut(self, cleaned: Column) -> Column:
         """Longest-match tokens of cleaned text with stop words removed."""
@@ -96,17 +102,8 @@ class Segmenter:
         """Every dictionary occurrence (overlaps included) plus uncovered single characters.
 
         Tokens are ordered by start position, longer first; stop words are then removed.
-        The scan runs in an Arrow-batched pandas function over each row's cleaned text; the
-        word set travels once per executor as a broadcast variable.
         """
-        shared = self._broadcast()
-
-        @F.pandas_udf(T.ArrayType(T.StringType()))
-        def every_occurrence(texts: pd.Series) -> pd.Series:
-            words, lengths = shared.value
-            return pd.Series([all_occurrences(t or "", words, lengths) for t in texts])
-
-        return self.drop_stop_words(every_occurrence(cleaned))
+        return self.drop_stop_words(self._scan(all_occurrences)(cleaned))
 
 
 def _ascii_word(ch: str) -> bool:
