@@ -5,6 +5,8 @@ import itertools
 import math
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from textlode.functions.hashing import term_bucket
@@ -163,3 +165,11 @@ def test_band_layouts_reach_the_wanted_recall():
         bands, rows = minhash.band_layout(similarity, recall)
         assert 1 - (1 - similarity**rows) ** bands >= recall - 1e-6
     assert minhash.band_layout(0.8, 0.9)[1] > minhash.band_layout(0.5, 0.9)[1] > 1
+
+
+def test_dot_products_of_more_terms_than_one_chunk():
+    rng = np.random.default_rng(5)
+    dense = np.where(rng.random((6, 3 * similarity.TERM_CHUNK)) < 0.5, rng.random((6, 3 * similarity.TERM_CHUNK)), 0.0)
+    rows = [(np.array([f"t{i}" for i in np.flatnonzero(d)], dtype=object), d[d > 0]) for d in dense]
+    left, right = (pd.DataFrame(part, columns=["terms", "weights"]) for part in (rows[:4], rows[4:]))
+    assert np.allclose(similarity._dot_products(left, right), dense[:4] @ dense[4:].T)
