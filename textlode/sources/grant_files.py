@@ -2,7 +2,7 @@
 
 Raw deliveries arrive as `(path, file_name, org_id, fmt, content, modified_at, received_at)`.
 Decoding is the one step that needs Python (strict UTF-8 / GBK decoding and reading Word
-archives); it runs as an Arrow-batched pandas UDF. Everything else is DataFrame work.
+archives); it runs as an Arrow-batched function. Everything else is DataFrame work.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ import os
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
+from textlode.functions.batches import in_slices
 from textlode.functions.text import collapse_blank_lines
 
 # Ship this module's decoder by value so executors need not have the package installed.
@@ -102,11 +104,12 @@ def decode_bytes(raw: bytes | None) -> tuple:
     return ("text", encoding, "ok", page, page)
 
 
-@F.pandas_udf(DECODED)
-def decode_content(content: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(DECODED)
+def decode_content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Arrow-batched decoder: one struct of format, encoding, status, text and full page per row."""
-    rows = [decode_bytes(raw) for raw in content]
-    return pd.DataFrame(rows, columns=["format", "encoding", "status", "text", "page"])
+    names = DECODED.names
+    kind = pa.struct([(name, pa.string()) for name in names])
+    yield from in_slices(batches, lambda raw: dict(zip(names, decode_bytes(raw.as_py()), strict=True)), kind)
 
 
 def decode_rows(raw: DataFrame) -> DataFrame:
