@@ -14,15 +14,17 @@ zero: contiguous bands would put most documents under one key.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from itertools import combinations, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlode.functions.batches import in_slices
 from textlode.session import ensure_checkpoint_dir
 
 # Ship this module's vote counter by value so executors need not have the package installed.
@@ -78,12 +80,12 @@ def _limb_bits(values: np.ndarray) -> int:
     return int(((votes >= 0).astype(np.int64) << _SHIFTS).sum())
 
 
-@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in LIMBS]))
-def _vote(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series) -> pd.DataFrame:
-    out = {}
-    for name, col in (("l0", l0), ("l1", l1), ("l2", l2), ("l3", l3)):
-        out[name] = [_limb_bits(np.asarray(v if v is not None else [], dtype=np.int64)) for v in col]
-    return pd.DataFrame(out)
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in LIMBS]))
+def _vote(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def votes(*limbs: pa.ListScalar) -> dict[str, int]:
+        return {name: _limb_bits(limb.values.to_numpy(zero_copy_only=False)) for name, limb in zip(LIMBS, limbs, strict=True)}
+
+    yield from in_slices(batches, votes, pa.struct([(name, pa.int64()) for name in LIMBS]))
 
 
 def fingerprints(docs: DataFrame, key: str = "path", tokens: str = "tokens") -> DataFrame:
