@@ -173,3 +173,29 @@ def test_dot_products_of_more_terms_than_one_chunk():
     rows = [(np.array([f"t{i}" for i in np.flatnonzero(d)], dtype=object), d[d > 0]) for d in dense]
     left, right = (pd.DataFrame(part, columns=["terms", "weights"]) for part in (rows[:4], rows[4:]))
     assert np.allclose(similarity._dot_products(left, right), dense[:4] @ dense[4:].T)
+
+
+def test_best_documents_of_requests_are_the_same_however_often_they_are_cut():
+    rng = np.random.default_rng(3)
+    cosines, titles = (rng.integers(0, 4, (60, 5)) / 4 for _ in range(2))
+
+    def ranked(most):
+        best = similarity.BestDocuments(5, 7, 0.3)
+        best.most = most
+        for doc in range(60):
+            best.add(f"p{doc * 37 % 60:02d}", cosines[doc], titles[doc])
+        return best.best()[["at", "path"]].values.tolist()
+
+    want = []
+    for request in range(5):
+        docs = [(round(0.3 * t + 0.7 * c, 9), c, t, f"p{d * 37 % 60:02d}") for d, (c, t) in enumerate(zip(cosines[:, request], titles[:, request])) if c or t]
+        want += [[request, doc[-1]] for doc in sorted(docs, reverse=True)[:7]]
+    assert ranked(10**6) == ranked(40) == want
+
+
+def test_requests_that_travel_in_parts_get_the_same_scores(spark, monkeypatch):
+    docs = spark.createDataFrame([("a", ["x"], ["x", "y", "y"]), ("b", ["y", "y"], ["z"]), ("c", [], [])], "path string, title_tokens array<string>, tokens array<string>")
+    asked = spark.createDataFrame([(i, ["y", "x"], ["y", "z", "new"][: i % 4]) for i in range(8)], "request_id long, title_tokens array<string>, tokens array<string>")
+    whole = {tuple(r) for r in similarity.similar_documents(docs, asked, k=2).collect()}
+    monkeypatch.setattr(similarity, "REQUEST_TERMS", 5)
+    assert {tuple(r) for r in similarity.similar_documents(docs, asked, k=2).collect()} == whole and len(whole) == 16
