@@ -30,6 +30,12 @@ def test_active_users_meet_in_parts(spark, part_size):
     assert got == want
 
 
+def test_co_rated_pairs_are_summed_where_they_are_built(spark):
+    pairs = neighbours.co_rated_pairs(spark.createDataFrame([(1, 1, 2.0), (1, 2, 3.0)], "user_id long, item_id long, rating double"))
+    above_pairs = pairs._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Aggregate" in above_pairs and "Exchange" not in above_pairs
+
+
 def test_equal_cosine_both_ways(spark, sf001, scratch):
     table = films.similar_films(spark, sf001, out_dir=scratch)
     found = {(r["film_id"], r["similar_film_id"]): r["cosine"] for r in table.collect()}

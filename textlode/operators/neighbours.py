@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from textlode.operators.terms import top_k_per_group
 from textlode.session import broadcast_if_small, ensure_checkpoint_dir
 
+# Blocks of items that meet in pairs; a rating travels at most once for each.
+BLOCKS = 32
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """`(user_id, item_id, rating)`: each user's last rating of an item, the highest of several at that time."""
@@ -15,20 +18,27 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id").agg(last).select("user_id", "item_id", "last.rating")
 
 
-def co_rated_pairs(latest: DataFrame, part_size: int = 256) -> DataFrame:
+def co_rated_pairs(latest: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     """`(a, b, dot, n_common)` for items a < b that share users; dot sums the products of their ratings.
 
-    The ratings of a user with more than `part_size` of them are dealt into parts, and each pair of
-    parts meets under a key of its own, so one very active user's pairs spread over many tasks.
+    Items are dealt into `blocks`, and every two blocks meet in one part. A user's ratings are sent to the
+    parts of the blocks they fall into; pairs are built and summed there, and never travel themselves. One
+    very active user's pairs spread over many parts.
     """
-    active = latest.groupBy("user_id").agg(F.ceil(F.count("*") / part_size).cast("int").alias("parts")).where("parts > 1")
-    dealt = latest.join(broadcast_if_small(active), "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("item_id"), "parts").cast("int"))
-    left = dealt.select("user_id", F.col("item_id").alias("a"), F.col("rating").alias("of_a"), F.col("part").alias("low"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("high"))
-    right = dealt.select("user_id", F.col("item_id").alias("b"), F.col("rating").alias("of_b"), F.col("part").alias("high"), F.explode(F.sequence(F.lit(0), "part")).alias("low"))
-    met = left.join(right, ["user_id", "low", "high"]).where("low < high or a < b")
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int").alias("block")
+    by_user = latest.repartition("user_id").groupBy("user_id", block).agg(F.collect_list("item_id").alias("items"), F.collect_list("rating").alias("ratings"))
+    users = by_user.groupBy("user_id").agg(F.collect_list(F.struct("block", "items", "ratings")).alias("held"))
+    low = users.select("held", F.explode("held").alias("low"))
+    met = low.select("low", F.explode(F.filter("held", lambda h: h["block"] >= F.col("low.block"))).alias("high"))
+    part = (F.col("low.block") * blocks + F.col("high.block")).alias("part")
+    sent = met.select(part, *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("low", "high") for c in ("items", "ratings")]).repartition("part")
+    one = sent.select("part", F.posexplode("low_items").alias("i", "a"), "low_ratings", "high_items", "high_ratings")
+    one = one.select("part", "a", F.get("low_ratings", "i").alias("of_a"), F.posexplode("high_items").alias("j", "b"), "high_ratings")
+    # Within one block each pair comes up twice.
+    same = F.col("part") % (blocks + 1) == 0
+    pairs = one.where(~same | (F.col("a") < F.col("b"))).select("part", "a", "b", (F.col("of_a") * F.get("high_ratings", "j")).alias("product"))
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return met.groupBy(*pair).agg(F.sum(F.col("of_a") * F.col("of_b")).alias("dot"), F.count("*").alias("n_common"))
+    return pairs.groupBy("part", *pair).agg(F.sum("product").alias("dot"), F.count("*").alias("n_common")).drop("part")
 
 
 def similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
