@@ -167,6 +167,32 @@ def test_band_layouts_reach_the_wanted_recall():
     assert minhash.band_layout(0.8, 0.9)[1] > minhash.band_layout(0.5, 0.9)[1] > 1
 
 
+def test_best_similar_sets_are_the_same_in_any_number_of_parts(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    asked, held = ([[f"t{t}" for t in np.flatnonzero(row)] for row in rng.random((n, 12)) < 0.5] for n in (9, 40))
+    queries = spark.createDataFrame(list(enumerate(asked)), "request_id long, tokens array<string>")
+    docs = spark.createDataFrame([(f"p{n * 7 % 40:02d}", tokens) for n, tokens in enumerate(held)], "path string, tokens array<string>")
+    want = []
+    for request, tokens in enumerate(asked):
+        scores = [(-round(len({*tokens} & {*other}) / len({*tokens, *other}), 9), f"p{n * 7 % 40:02d}") for n, other in enumerate(held) if tokens and other]
+        want += [(request, path, -score) for score, path in sorted(scores)[:5] if score]
+    for values in (10, 10**6):
+        monkeypatch.setattr(minhash, "REQUEST_VALUES", values)
+        # At this recall the bands find every pair that shares a few tokens.
+        found = minhash.similar_sets(queries, docs, 0.1, 0.99, 5).repartition(1).collect()
+        ranked = sorted((r["request_id"], -round(r["jaccard"], 9), r["path"]) for r in found)
+        best = [row for n, row in enumerate(ranked) if sum(r[0] == row[0] for r in ranked[:n]) < 5]
+        assert [(q, p, -s) for q, s, p in best] == want
+
+
+def test_cut_best_paths_keep_the_first_of_equal_ones():
+    best = minhash.BestPaths(2, 2)
+    for path, scores in (("c", [0.5, 0.1]), ("b", [0.5, 0.2]), ("a", [0.5, 0.3]), ("d", [0.9, 0.3])):
+        best.add(path, np.arange(2), np.array(scores))
+        best.cut()
+    assert best.take()[["at", "path"]].values.tolist() == [[0, "d"], [0, "a"], [1, "a"], [1, "d"]]
+
+
 def test_dot_products_of_more_terms_than_one_chunk():
     rng = np.random.default_rng(5)
     dense = np.where(rng.random((6, 3 * similarity.TERM_CHUNK)) < 0.5, rng.random((6, 3 * similarity.TERM_CHUNK)), 0.0)
