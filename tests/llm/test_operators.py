@@ -113,6 +113,14 @@ def linked(rows, n: int, percent: int) -> dict:
     return {i: (len(sets[i]), part[i]) for i in sets}
 
 
+def test_group_counts_take_a_byte_each_while_they_fit():
+    for most, size in ((255, jaccard.GROUPS), (256, 4 * jaccard.GROUPS)):
+        counts = np.arange(jaccard.GROUPS) % 7
+        counts[3] = most
+        packed = jaccard.packed_counts(counts)
+        assert len(packed) == size and jaccard.unpacked_counts(pa.py_buffer(packed)).tolist() == counts.tolist()
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
 def test_jaccard_groups_equal_all_pairs(spark, odd_docs, no_docs, n, percent):
     rng = random.Random(5)

@@ -144,6 +144,15 @@ def group_counts(tokens: np.ndarray) -> np.ndarray:
     return np.bincount((mix(tokens, 4) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """One byte for each group if all counts fit, else four; points travel several times."""
+    return counts.astype("<u1" if counts.max() < 256 else "<u4").tobytes()
+
+
+def unpacked_counts(data: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, dtype="<u1" if len(data) == GROUPS else "<u4")
+
+
 class CountTree:
     """An R-tree over group counts; only the boxes' upper corners and smallest set sizes matter here."""
 
@@ -244,7 +253,7 @@ def file_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if doc_id is not None and len(tokens) > 0 and (a, b) not in seen:
                         seen.add((a, b))
                         points = [
-                            (label, group_counts(part).astype("<u4").tobytes(), classes.keys(part, label).view(np.int64))
+                            (label, packed_counts(group_counts(part)), classes.keys(part, label).view(np.int64))
                             for label, part in classes.parts(tokens)
                         ]
                     rows.append((doc_id, len(tokens), a, b, points))
@@ -363,7 +372,8 @@ def link_cells(rows: DataFrame, node: str, percent: int, verify: bool) -> DataFr
             edges = []
             for start, end in pairwise(_runs(cell).tolist()):
                 if end - start > 1:
-                    sets = [np.frombuffer(data[k].as_buffer(), dtype="<u8" if verify else "<u4") for k in range(start, end)]
+                    held = (data[k].as_buffer() for k in range(start, end))
+                    sets = [np.frombuffer(h, dtype="<u8") if verify else unpacked_counts(h) for h in held]
                     counts = np.array([group_counts(t) for t in sets] if verify else sets, dtype=np.int64)
 
                     def linked(x: int, y: int, sets=sets) -> bool:
