@@ -1,6 +1,7 @@
 """Fingerprints, near duplicates, sentence scores and TF-IDF against brute-force models."""
 
 import collections
+import datetime as dt
 import itertools
 import math
 import random
@@ -225,3 +226,40 @@ def test_requests_that_travel_in_parts_get_the_same_scores(spark, monkeypatch):
     whole = {tuple(r) for r in similarity.similar_documents(docs, asked, k=2).collect()}
     monkeypatch.setattr(similarity, "REQUEST_TERMS", 5)
     assert {tuple(r) for r in similarity.similar_documents(docs, asked, k=2).collect()} == whole and len(whole) == 16
+
+
+def test_requests_meet_the_documents_of_their_moment(spark, monkeypatch):
+    from textlode.operators import moments
+    from textlode.streaming.jobs import _ORDER, delivery_periods
+
+    monkeypatch.setattr(moments, "REQUESTS_AT_ONCE", 3)
+    monkeypatch.setattr(moments, "WEIGHTS_AT_ONCE", 5)
+    rng = random.Random(3)
+    at = lambda second: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=second)
+    words = lambda most: [rng.choice("abcdefghij") for _ in range(rng.randint(0, most))]
+    # Deliveries and requests are made up: paths come again, some at the same second, and some turn unreadable.
+    delivered = [
+        (at(s), bytes([n]), at(0), 1, "f", "txt", f"p{rng.randint(0, 11):02}", rng.choice(["ok", "ok", "ok", "empty"]), words(3), words(9))
+        for n, s in enumerate(rng.choices(range(40), k=60))
+    ]
+    schema = "received_at timestamp_ntz, content binary, modified_at timestamp_ntz, org_id long, file_name string, fmt string"
+    table = spark.createDataFrame(delivered, schema + ", path string, status string, title_tokens array<string>, tokens array<string>")
+    asked = [(i, rng.randint(0, 45), words(3), words(6) + ["new"] * (i % 2)) for i in range(6)]
+    columns = "request_id long, epoch timestamp_ntz, title_tokens array<string>, tokens array<string>"
+    requests = spark.createDataFrame([(i, at(s), t, b) for i, s, t, b in asked], columns)
+    periods = delivery_periods(table)
+    assert periods.count() <= len(delivered)
+    blocks = [[tuple(r) for r in found.collect()] for found in moments.similar_at_moments(periods, requests, 0.3, 4)]
+    assert len(blocks) > 1
+
+    want = []
+    for i, second, _, _ in asked:
+        newest = {}
+        for row in sorted((r for r in delivered if r[0] <= at(second)), key=lambda r: r[:len(_ORDER)]):
+            newest[row[6]] = row
+        docs = [(row[6], row[8], row[9]) for row in newest.values() if row[7] == "ok"]
+        if docs:
+            corpus = spark.createDataFrame(docs, "path string, title_tokens array<string>, tokens array<string>")
+            want += similarity.similar_documents(corpus, requests.where(F.col("request_id") == i), 0.3, 4).collect()
+    rounded = lambda rows: sorted((*r[:3], *(round(x, 9) for x in r[3:])) for r in rows)
+    assert rounded(r for block in blocks for r in block) == rounded(want)
