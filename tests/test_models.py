@@ -91,3 +91,14 @@ def test_kmeans_assigns_nearest(spark):
     for r in out.collect():
         d = [float(np.sum((np.array(r["features"]) - c) ** 2)) for c in centres]
         assert math.isclose(r["sq_distance"], min(d), rel_tol=1e-9) and d[r["cluster"]] == min(d)
+
+
+def test_als_blocks_stop_at_the_cores(spark, monkeypatch):
+    from textlode.operators import recommend
+
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert recommend.als_blocks(spark.range(0)) == recommend.als_blocks(spark.range(10)) == 1
+    assert recommend.als_blocks(spark.range(1000 * cores)) == cores
+    monkeypatch.setattr(recommend, "MOST_RATINGS_PER_BLOCK", 100)
+    assert recommend.als_blocks(spark.range(1000 * cores)) == 10 * cores
