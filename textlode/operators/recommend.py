@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
+import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlode.session import ensure_checkpoint_dir
 
+# Ship this module's scoring by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPLIT_COLUMNS = ["user_id", "item_id", "rating", "ts", "split"]
 
 
@@ -168,33 +175,96 @@ def with_fetch_size(rated: DataFrame, k: int, n_films: int) -> DataFrame:
     return rated.groupBy("user_id").agg(F.least(F.lit(n_films), F.lit(k) + power.cast("int")).alias("fetch"))
 
 
+# Users and films whose scores one task computes at once.
+USERS_PER_BLOCK = 8_192
+FILMS_PER_BLOCK = 32_768
+# Users and films of one product of factors; its 2 MB of scores stay in a core's cache.
+SCORED_USERS, SCORED_FILMS = 64, 8_192
+
+
+def best_unrated(factors: np.ndarray, rated: tuple[np.ndarray, np.ndarray], films: np.ndarray, k: int):
+    """`(user, film, score)` arrays: the k best rows of `films` for each row of `factors`, ties to the first.
+
+    `rated` holds the (user, film) rows left out. Only scores that reach a user's k-th best so far are sorted.
+    """
+    order = np.argsort(rated[1], kind="stable")
+    rated_users, rated_films = rated[0][order], rated[1][order]
+    low = np.full(len(factors), np.finfo(films.dtype).min, films.dtype)
+    space = np.empty((len(factors), SCORED_FILMS), films.dtype)
+    users, found, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, films.dtype)
+    for start in range(0, len(films), SCORED_FILMS):
+        some = films[start : start + SCORED_FILMS]
+        part = np.matmul(factors, some.T, out=space if len(some) == SCORED_FILMS else None)
+        seen = slice(*np.searchsorted(rated_films, [start, start + len(some)]))
+        part[rated_users[seen], rated_films[seen] - start] = -np.inf
+        hit = part >= low[:, None]
+        # Where scores rise from part to part, a user's k-th best in this one keeps the rest from being sorted.
+        crowded = np.flatnonzero(np.count_nonzero(hit, axis=1) > 8 * k)
+        if len(crowded) and len(some) > k:
+            low[crowded] = np.maximum(low[crowded], np.partition(part[crowded], -k, axis=1)[:, -k])
+            hit[crowded] = part[crowded] >= low[crowded, None]
+        u, f = np.divmod(np.flatnonzero(hit), len(some))
+        if not len(u):
+            continue
+        users, found, scores = np.concatenate([users, u]), np.concatenate([found, f + start]), np.concatenate([scores, part[u, f]])
+        order = np.lexsort((found, -scores, users))
+        users, found, scores = users[order], found[order], scores[order]
+        place = np.arange(len(users)) - np.searchsorted(users, users)
+        low[users[place == k - 1]] = scores[place == k - 1]
+        users, found, scores = users[place < k], found[place < k], scores[place < k]
+    return users, found, scores
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    flat = features.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(features), -1)
+
+
 def recommend(model: ALSModel, valid: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
     """`(user_id, rank, film_id, title, prediction)`: each user's k best unrated catalogue films.
 
-    Spark's blocked `recommendForUserSubset` scores users against all films. A user needs k films
-    and as many more as they have rated, so users are asked for in groups of like activity: one
-    very active user doesn't lengthen the others' lists.
+    Users and films are dealt into blocks. Each pair of blocks is scored by one task, which leaves out
+    rated films and keeps k films of each user, so lists don't grow with the number of films a user rated.
     """
+    schema = "user_id long, film_id long, prediction double"
     rated = valid.select("user_id", F.col("item_id").alias("film_id")).distinct()
-    users = with_fetch_size(rated, k, catalogue.count()).cache()
-    # Sizes double from group to group, so there are few.
-    sizes = sorted(r["fetch"] for r in users.select("fetch").distinct().collect() if r["fetch"] > 0)
-    if not sizes:
-        return catalogue.sparkSession.createDataFrame(
-            [], "user_id bigint, rank int, film_id bigint, title string, prediction double"
-        )
-    groups = [model.recommendForUserSubset(users.where(F.col("fetch") == n).select("user_id"), n) for n in sizes]
-    recs = reduce(DataFrame.unionByName, groups)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.col("r.item_id").cast("long").alias("film_id"),
-        F.col("r.rating").cast("double").alias("prediction"),
-    )
-    titles = catalogue.select("film_id", "title")
-    candidates = flat.join(rated, ["user_id", "film_id"], "left_anti").join(titles, "film_id")
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features").join(rated, "user_id", "left_semi")
+    films = model.itemFactors.select(F.col("id").cast("long").alias("film_id"), "features").join(catalogue, "film_id", "left_semi")
+    user_blocks = -(-model.userFactors.count() // USERS_PER_BLOCK)
+    film_blocks = -(-model.itemFactors.count() // FILMS_PER_BLOCK)
+
+    def block(key: str, blocks: int):
+        return F.pmod(F.xxhash64(key), F.lit(max(1, blocks))).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1)))
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        names = ["user_id", "film_id", "prediction"]
+        right = right.sort_by("film_id")
+        ids, film_ids = left["user_id"].to_numpy(), right["film_id"].to_numpy()
+        items = _matrix(right["features"]) if len(film_ids) else None
+        out = []
+        for start in range(0, len(ids) if len(film_ids) else 0, SCORED_USERS):
+            some = left.slice(start, SCORED_USERS)
+            seen = some["seen"].combine_chunks()
+            row, film = pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(film_ids, film), len(film_ids) - 1)
+            known = film_ids[at] == film
+            u, f, scores = best_unrated(_matrix(some["features"]), (row[known], at[known]), items, k)
+            out.append(pa.table([ids[start + u], film_ids[f], scores.astype(np.float64)], names))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
+
+    seen = rated.groupBy("user_id", block("film_id", film_blocks).alias("fb")).agg(F.collect_list("film_id").alias("seen"))
+    asked = users.withColumn("fb", every(film_blocks)).join(seen, ["user_id", "fb"], "left")
+    asked = asked.select("user_id", "features", F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen"), block("user_id", user_blocks).alias("ub"), "fb")
+    offered = films.select("film_id", "features", every(user_blocks).alias("ub"), block("film_id", film_blocks).alias("fb"))
+    candidates = asked.groupBy("ub", "fb").cogroup(offered.groupBy("ub", "fb")).applyInArrow(score, schema)
+
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("film_id"))
     return (
-        candidates.withColumn("rank", F.row_number().over(w))
+        candidates.join(catalogue.select("film_id", "title"), "film_id")
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("user_id", F.col("rank").cast("int"), "film_id", "title", "prediction")
     )
