@@ -61,3 +61,14 @@ def test_scan_equals_longest_first_alternation(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", Segmenter(words, []).cut(F.col("t")).alias("a")).collect()
     assert all(r["a"] == pattern.findall(r["t"]) for r in got)
+
+
+def test_title_and_section_share_one_scan(spark):
+    """Each Python function of a plan has its own worker in every task, with its own copy of the word set."""
+    from textlode.plans.corpus import prepare_corpus
+
+    files = spark.createDataFrame(
+        [], "path string, file_name string, org_id long, fmt string, content binary, modified_at timestamp, received_at timestamp"
+    )
+    plan = prepare_corpus(files, Segmenter(["ab"], ["c"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # decoding and segmentation

@@ -97,6 +97,22 @@ class Segmenter:
         """Clean then cut raw text; null counts as empty."""
         return self.cut(self.clean(text))
 
+    def segment_each(self, *texts: Column) -> Column:
+        """An array of the tokens of each raw text, stop words still in, all cut by one Python worker for a task."""
+        shared = self._broadcast()
+
+        @F.arrow_udf(T.ArrayType(T.ArrayType(T.StringType())))
+        def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            words, lengths = shared.value
+
+            def cut_each(row: pa.ListScalar) -> list[list[str]]:
+                return [longest_matches(text, words, lengths) for text in row.as_py()]
+
+            yield from in_slices(batches, cut_each, pa.list_(pa.list_(pa.string())))
+
+        # Marked nondeterministic only so that the optimizer never copies the call for each text read from its result.
+        return scan.asNondeterministic()(F.array(*map(self.clean, texts)))
+
     # -- every occurrence -----------------------------------------------------------------
     def cut_fine(self, cleaned: Column) -> Column:
         """Every dictionary occurrence (overlaps included) plus uncovered single characters.

@@ -53,14 +53,15 @@ def prepare_corpus(grant_files: DataFrame, segmenter: Segmenter) -> DataFrame:
         section.alias("section"),
     )
     ok = F.col("status") == "ok"
+    cut = cut.withColumn("words", segmenter.segment_each(F.when(ok, F.col("title")), F.when(ok, F.col("section"))))
     return cut.select(
         "path",
         "org_id",
         "received_at",
         "status",
         F.when(ok, F.col("title")).alias("title"),
-        F.when(ok, segmenter.segment(F.col("title"))).alias("title_tokens"),
-        F.when(ok, segmenter.segment(F.col("section"))).alias("tokens"),
+        F.when(ok, segmenter.drop_stop_words(F.col("words")[0])).alias("title_tokens"),
+        F.when(ok, segmenter.drop_stop_words(F.col("words")[1])).alias("tokens"),
     )
 
 
