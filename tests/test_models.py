@@ -99,6 +99,6 @@ def test_als_blocks_stop_at_the_cores(spark, monkeypatch):
     monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 10)
     cores = spark.sparkContext.defaultParallelism
     assert recommend.als_blocks(spark.range(0)) == recommend.als_blocks(spark.range(10)) == 1
-    assert recommend.als_blocks(spark.range(1000 * cores)) == cores
+    assert recommend.als_blocks(spark.range(1000 * cores)) == min(cores, 6)
     monkeypatch.setattr(recommend, "MOST_RATINGS_PER_BLOCK", 100)
     assert recommend.als_blocks(spark.range(1000 * cores)) == 10 * cores

@@ -59,20 +59,21 @@ def random_split(valid: DataFrame, train_share: float = 0.6, seed: int = 11) ->
     return valid.withColumn("split", F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test")))
 
 
-# Ratings per ALS block: blocks are added for this many until every core has one, then only when they grow too large.
+# Ratings per ALS block: blocks are added for this many up to a few, then only when they grow too large.
 RATINGS_PER_BLOCK = 200_000
+MOST_BLOCKS = 6
 MOST_RATINGS_PER_BLOCK = 20_000_000
 
 
 def als_blocks(train: DataFrame) -> int:
     """User and item block count for `train`.
 
-    Each iteration sends a user's factors to every block with a film that they rated, so blocks
-    beyond the number of cores only add to the shuffle.
+    Each iteration sends a user's factors to every block with a film that they rated, so the
+    shuffle grows with the blocks as well as with the users. A few blocks keep it in proportion to the users.
     """
     n = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(-(-n // RATINGS_PER_BLOCK), cores), -(-n // MOST_RATINGS_PER_BLOCK))
+    return max(1, min(-(-n // RATINGS_PER_BLOCK), cores, MOST_BLOCKS), -(-n // MOST_RATINGS_PER_BLOCK))
 
 
 def als_estimator(rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 7, blocks: int = 10) -> ALS:
